@@ -80,3 +80,34 @@ def max_key(df: DataFrame, key: str) -> int:
     """Largest key value, 0 for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(key)).first()[0]
     return int(value or 0)
+
+
+def count_before(df: DataFrame, value: str, name: str, *, descending: bool = False) -> DataFrame:
+    """Add ``name`` = number of rows whose ``value`` sorts strictly before this row's.
+
+    Ties share a count, as in ``rank() - 1``. Distinct values are counted with
+    a partial aggregation, numbered in value order by :func:`number_rows`-style
+    partition offsets, and joined back, so no window spans the whole table.
+    NULL sorts first ascending and last descending.
+    """
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    weights = df.groupBy(value).agg(F.count(F.lit(1)).alias("__w"))
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        weights.repartitionByRange(n, order)
+        .withColumn(_PART, F.spark_partition_id())
+    )
+    from dimforge.session import checkpoint_root
+
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
+    inside = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum("__w").over(inside), F.lit(0)))
+    totals = ranged.groupBy(_PART).agg(F.sum("__w").alias("__t"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias(_OFF))
+    ranks = local.join(F.broadcast(offsets), _PART).select(
+        F.col(value).alias("__v"), (F.col(_OFF) + F.col("__local")).cast("long").alias(name)
+    )
+    return df.join(ranks, df[value].eqNullSafe(ranks["__v"]), "left").drop("__v")

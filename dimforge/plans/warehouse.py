@@ -42,41 +42,76 @@ def assert_typable(staged: DataFrame) -> None:
     staged.agg(*[F.max(F.col(c)).alias(c) for c in TYPED_FIELDS]).collect()
 
 
-def build_tables(run: Run, records: DataFrame, *, on_table=None) -> dict:
-    """Build (or finish) the ten tables of ``run`` from landed records."""
+# Tables each table is built from (besides the staged raw table).
+DEPENDS_ON = {
+    "raw_mock_data": (),
+    "dim_location": ("raw_mock_data",),
+    "dim_pet": ("raw_mock_data",),
+    "dim_product_category": ("raw_mock_data",),
+    "dim_customer": ("raw_mock_data", "dim_location", "dim_pet"),
+    "dim_seller": ("raw_mock_data", "dim_location"),
+    "dim_store": ("raw_mock_data", "dim_location"),
+    "dim_supplier": ("raw_mock_data", "dim_location"),
+    "dim_product": ("raw_mock_data", "dim_product_category"),
+    "fact_sale": tuple(TABLE_NAMES[:-1]),
+}
+
+
+def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=None) -> dict:
+    """Build (or finish) the tables ``want`` of ``run``, and what they need, from landed records.
+
+    Tables already finished in ``run`` are read back instead of rebuilt, which
+    is how a stopped refresh resumes.
+    """
     tables: dict[str, DataFrame] = {}
-
-    def done(name: str, df: DataFrame) -> DataFrame:
-        tables[name] = df
-        if on_table is not None:
-            on_table(name)
-        return df
-
-    raw = done("raw_mock_data", run.table("raw_mock_data", lambda: build_raw_table(records)))
-    staged = stage(raw)
-    if not run.has_table("fact_sale"):
-        assert_typable(staged)
-    location = done("dim_location", run.table("dim_location", lambda: build_location(staged)))
-    pet = done("dim_pet", run.table("dim_pet", lambda: build_pet(staged)))
-    category = done("dim_product_category", run.table("dim_product_category", lambda: build_category(staged)))
-    for role, spec in ENTITIES.items():
-        done(
-            spec.table,
-            run.table(
-                spec.table,
-                lambda spec=spec: build_entity(staged, spec, location, pet if spec.link_pet else None),
-            ),
+    staged_holder: dict[str, DataFrame] = {}
+
+    def staged() -> DataFrame:
+        if "s" not in staged_holder:
+            s = stage(get("raw_mock_data"))
+            if not all(run.has_table(n) for n in want):
+                assert_typable(s)
+            staged_holder["s"] = s
+        return staged_holder["s"]
+
+    def builder(name: str):
+        if name == "raw_mock_data":
+            return lambda: build_raw_table(records)
+        if name == "dim_location":
+            return lambda: build_location(staged())
+        if name == "dim_pet":
+            return lambda: build_pet(staged())
+        if name == "dim_product_category":
+            return lambda: build_category(staged())
+        if name == "dim_product":
+            return lambda: build_product(staged(), get("dim_product_category"))
+        if name == "fact_sale":
+            return lambda: number_facts(
+                resolve_facts(
+                    staged(),
+                    {n: get(n) for n in TABLE_NAMES[:-1]},
+                    product_lookup(get("dim_product"), get("dim_product_category")),
+                )
+            )
+        spec = next(s for s in ENTITIES.values() if s.table == name)
+        return lambda: build_entity(
+            staged(), spec, get("dim_location"), get("dim_pet") if spec.link_pet else None
         )
-    product = done("dim_product", run.table("dim_product", lambda: build_product(staged, category)))
-    done(
-        "fact_sale",
-        run.table(
-            "fact_sale",
-            lambda: number_facts(resolve_facts(staged, tables, product_lookup(product, category))),
-            layout=cluster_facts,
-            partition_by=[FACT_PARTITION],
-        ),
-    )
+
+    def get(name: str) -> DataFrame:
+        if name not in tables:
+            for dep in DEPENDS_ON[name]:
+                get(dep)
+            kw = {}
+            if name == "fact_sale":
+                kw = {"layout": cluster_facts, "partition_by": [FACT_PARTITION]}
+            tables[name] = run.table(name, builder(name), **kw)
+            if on_table is not None:
+                on_table(name)
+        return tables[name]
+
+    for name in want:
+        get(name)
     return tables
 
 
