@@ -12,19 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
-from dimforge.plans import reports
+from dimforge.plans import audit, quality, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
     build_tables,
     extract_fingerprint,
+    load_run,
+    published_run,
     published_tables,
     refresh_from_folder,
     warehouse_root,
 )
 from dimforge.session import configure
 from dimforge.sources.landing import build_raw_table
-from dimforge.sources.tables import EXTRACT, read_table
+from dimforge.sources.tables import (
+    DELIVERIES,
+    EXTRACT,
+    REMOVALS,
+    input_fingerprint,
+    read_table,
+    table_path,
+)
 
 # Default lookup parameters of the parameterised reports.
 DEFAULT_RANGE = ("2023-01-01", "2023-12-31")
@@ -224,3 +233,107 @@ def product_variants(spark, data_dir):
 
 def expired_product_sales(spark, data_dir):
     return reports.expired_product_sales(_published(spark, data_dir))
+
+
+# --- checks and audits ---------------------------------------------------------------
+
+
+
+def check_primary_keys(spark, data_dir):
+    return audit.check_primary_keys(_published(spark, data_dir))
+
+
+def check_required_columns(spark, data_dir):
+    return audit.check_required_columns(_published(spark, data_dir))
+
+
+def check_unique_emails(spark, data_dir):
+    return audit.check_unique_emails(_published(spark, data_dir))
+
+
+def check_foreign_keys(spark, data_dir):
+    return audit.check_foreign_keys(_published(spark, data_dir))
+
+
+def dropped_sales(spark, data_dir):
+    return audit.dropped_sales(_published(spark, data_dir))
+
+
+def reconcile_fact_to_extract(spark, data_dir):
+    return audit.reconcile_fact_to_extract(_published(spark, data_dir))
+
+
+def write_clustered_fact(spark, data_dir):
+    """The fact table as stored (year partitions, sorted by date, customer, product), read back."""
+    return audit.clustered_facts(_published(spark, data_dir))
+
+
+def apply_removal_requests(spark, data_dir):
+    """Apply the removal requests to the refreshed warehouse as a new run of its own.
+
+    The result run is published below ``<warehouse>/after-removals``; the
+    refreshed run that reports read stays as it is, so the job can be rerun
+    and gives the same tables and report.
+    """
+    base = published_run(spark, data_dir)
+    tables = load_run(base)
+    requests = read_table(spark, data_dir, REMOVALS)
+    fingerprint = base.run_id + "|" + input_fingerprint(spark, [table_path(data_dir, REMOVALS)])
+    root = warehouse_root(spark, data_dir) + "/after-removals"
+    return audit.apply_removals(spark, tables, base, requests, root, fingerprint)
+
+
+# --- data quality -------------------------------------------------------------------------
+
+def _extract(spark, data_dir):
+    configure(spark)
+    return read_table(spark, data_dir, EXTRACT)
+
+
+def _raw(spark, data_dir):
+    """The raw table of the published run (records numbered by ``raw_id``)."""
+    return _published(spark, data_dir)["raw_mock_data"]
+
+
+def profile_extract_columns(spark, data_dir):
+    return quality.profile_extract_columns(_extract(spark, data_dir))
+
+
+def relanded_records(spark, data_dir):
+    return quality.relanded_records(_extract(spark, data_dir))
+
+
+def late_sales(spark, data_dir, max_lag_days: int = 7):
+    return quality.late_sales(_raw(spark, data_dir), read_table(spark, data_dir, DELIVERIES), max_lag_days)
+
+
+def total_price_mismatches(spark, data_dir):
+    return quality.total_price_mismatches(_raw(spark, data_dir))
+
+
+def product_price_history(spark, data_dir):
+    return quality.product_price_history(_raw(spark, data_dir))
+
+
+def case_variant_emails(spark, data_dir):
+    return quality.case_variant_emails(_raw(spark, data_dir))
+
+
+def customer_identity_groups(spark, data_dir):
+    return quality.customer_identity_groups(_raw(spark, data_dir))
+
+
+def approx_distinct_customers_by_country(spark, data_dir):
+    return quality.approx_distinct_customers_by_country(_raw(spark, data_dir))
+
+
+def approx_top_products(spark, data_dir):
+    return quality.approx_top_products(_raw(spark, data_dir))
+
+
+def approx_sale_total_quantiles(spark, data_dir):
+    return quality.approx_sale_total_quantiles(_published(spark, data_dir))
+
+
+def sample_facts_by_pet_category(spark, data_dir, fraction: float = 0.01):
+    return quality.sample_facts_by_pet_category(_published(spark, data_dir), fraction)

@@ -90,11 +90,25 @@ class Run:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def _link_path(self, name: str) -> str:
+        return f"{self.path}/_{name}.link"
+
     def has_table(self, name: str) -> bool:
-        return self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS")
+        return self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS") or self.store.fs.exists(
+            self._link_path(name)
+        )
+
+    def location(self, name: str) -> str:
+        """Folder holding the table's files (another run's, for a shared table)."""
+        linked = self.store.fs.read_text(self._link_path(name))
+        return linked.strip() if linked else self.table_path(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.table_path(name))
+        return self.store.spark.read.parquet(self.location(name))
+
+    def share(self, name: str, other: "Run") -> None:
+        """Take an unchanged table from ``other`` without copying its files."""
+        self.store.fs.create_atomically(self._link_path(name), other.location(name))
 
     def write(self, name: str, df: DataFrame, *, partition_by=None, sort_within=None, layout=None) -> DataFrame:
         """Store a table of this run and return it read back, so keys are fixed."""

@@ -186,8 +186,8 @@ def load_run(run: Run) -> dict:
     return {name: run.read(name) for name in TABLE_NAMES}
 
 
-def published_tables(spark: SparkSession, data_dir: str, *, root: str | None = None) -> dict:
-    """Tables of the published run built from this folder's extract.
+def published_run(spark: SparkSession, data_dir: str, *, root: str | None = None) -> Run:
+    """The published run built from this folder's extract.
 
     Reports read the published run; if none was built from the current
     extract yet, a refresh builds and publishes it first.
@@ -198,4 +198,9 @@ def published_tables(spark: SparkSession, data_dir: str, *, root: str | None = N
     fingerprint = extract_fingerprint(spark, data_dir)
     if store.published_fingerprint() != fingerprint:
         refresh_from_folder(spark, data_dir, root=root)
-    return load_run(store.published_run())
+    return store.published_run()
+
+
+def published_tables(spark: SparkSession, data_dir: str, *, root: str | None = None) -> dict:
+    """Tables of :func:`published_run`."""
+    return load_run(published_run(spark, data_dir, root=root))
