@@ -63,5 +63,5 @@ def try_staged_column(name: str) -> Column:
         p, s = DECIMAL_FIELDS[name]
         c = c.try_cast(f"decimal({p},{s})")
     elif name in DATE_FIELDS:
-        c = F.try_to_date(c, F.lit(DATE_PATTERN))
+        c = F.try_to_date(c, DATE_PATTERN)
     return c.alias(name)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
-from dimforge.plans import audit, quality, reports
+from dimforge.operators.keys import max_key
+from dimforge.plans import audit, incremental, merge, pending, quality, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
@@ -29,6 +30,7 @@ from dimforge.sources.landing import build_raw_table
 from dimforge.sources.tables import (
     DELIVERIES,
     EXTRACT,
+    PENDING_CSV,
     REMOVALS,
     input_fingerprint,
     read_table,
@@ -337,3 +339,92 @@ def approx_sale_total_quantiles(spark, data_dir):
 
 def sample_facts_by_pet_category(spark, data_dir, fraction: float = 0.01):
     return quality.sample_facts_by_pet_category(_published(spark, data_dir), fraction)
+
+
+# --- pending files, merges and history ------------------------------------------------------
+
+def _pending(spark, data_dir) -> DataFrame:
+    configure(spark)
+    return read_table(spark, data_dir, PENDING_CSV)
+
+
+def _accepted(spark, data_dir) -> DataFrame:
+    return pending.accepted_records(pending.parsed_pending(_pending(spark, data_dir)))
+
+
+def _admitted(spark, data_dir) -> DataFrame:
+    """Admitted pending records of files not landed yet."""
+    fresh = pending.new_files_only(_accepted(spark, data_dir), _extract(spark, data_dir))
+    return pending.admitted_records(fresh).checkpoint(eager=True)
+
+
+def land_pending_files(spark, data_dir):
+    return pending.land_pending_files(_pending(spark, data_dir))
+
+
+def quarantined_files(spark, data_dir):
+    return pending.quarantined_files(_pending(spark, data_dir))
+
+
+def cast_failures(spark, data_dir):
+    return pending.all_cast_failures(_extract(spark, data_dir), _accepted(spark, data_dir))
+
+
+def append_pending_to_landing(spark, data_dir):
+    """The raw table with accepted pending files appended, stored as its own run."""
+    base = published_run(spark, data_dir)
+    fresh = pending.new_files_only(_accepted(spark, data_dir), base.read("raw_mock_data"))
+    store = RunStore(spark, warehouse_root(spark, data_dir) + "/appended")
+    fingerprint = base.run_id + "|" + input_fingerprint(spark, [table_path(data_dir, PENDING_CSV)])
+    run = store.start_run(fingerprint, kind="append")
+    start = max_key(base.read("raw_mock_data"), "raw_id") + 1
+    return run.extend("raw_mock_data", base, build_raw_table(fresh, start=start))
+
+
+def _merged(spark, data_dir):
+    base = published_run(spark, data_dir)
+    store = RunStore(spark, warehouse_root(spark, data_dir) + "/merged")
+    fingerprint = base.run_id + "|" + input_fingerprint(spark, [table_path(data_dir, PENDING_CSV)])
+    return merge.merge_records(spark, base, _admitted(spark, data_dir), store, fingerprint)
+
+
+def merge_pending_batch(spark, data_dir):
+    """Merge admitted pending files into the refreshed warehouse; report table growth."""
+    return _merged(spark, data_dir)[1]
+
+
+def upsert_dim_customer(spark, data_dir):
+    """The customer dimension after admitted pending files were merged in."""
+    run, _ = _merged(spark, data_dir)
+    return run.read("dim_customer")
+
+
+def _staged_with_pending(spark, data_dir) -> DataFrame:
+    landed = stage(_extract(spark, data_dir), keep=("file_name", "record_no"))
+    admitted = stage(_admitted(spark, data_dir), keep=("file_name", "record_no"))
+    return landed.unionByName(admitted)
+
+
+def email_attribute_conflicts(spark, data_dir):
+    return pending.email_attribute_conflicts(_staged_with_pending(spark, data_dir))
+
+
+def customer_history_scd2(spark, data_dir):
+    first = quality.earliest_delivery(read_table(spark, data_dir, DELIVERIES))
+    return pending.customer_history(_staged_with_pending(spark, data_dir), first)
+
+
+def reconcile_deliveries(spark, data_dir):
+    return pending.reconcile_deliveries(
+        read_table(spark, data_dir, DELIVERIES), _extract(spark, data_dir), _pending(spark, data_dir)
+    )
+
+
+def incremental_refresh_by_delivery(spark, data_dir):
+    """Warehouse built batch by batch in delivery-day order; returns the final row counts."""
+    configure(spark)
+    root = warehouse_root(spark, data_dir) + "/incremental"
+    fingerprint = input_fingerprint(spark, [table_path(data_dir, EXTRACT), table_path(data_dir, DELIVERIES)])
+    return incremental.incremental_refresh(
+        spark, _extract(spark, data_dir), read_table(spark, data_dir, DELIVERIES), root, fingerprint
+    )

@@ -98,17 +98,39 @@ class Run:
             self._link_path(name)
         )
 
-    def location(self, name: str) -> str:
-        """Folder holding the table's files (another run's, for a shared table)."""
+    def locations(self, name: str) -> list[str]:
+        """Folders holding the table's files: its own, or earlier runs' for shared parts."""
         linked = self.store.fs.read_text(self._link_path(name))
-        return linked.strip() if linked else self.table_path(name)
+        if linked:
+            return [line for line in linked.splitlines() if line.strip()]
+        return [self.table_path(name)]
 
     def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.location(name))
+        """The table, as the union of its parts (each part is a complete Parquet table)."""
+        parts = [self.store.spark.read.parquet(p) for p in self.locations(name)]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def share(self, name: str, other: "Run") -> None:
         """Take an unchanged table from ``other`` without copying its files."""
-        self.store.fs.create_atomically(self._link_path(name), other.location(name))
+        self.store.fs.create_atomically(self._link_path(name), "\n".join(other.locations(name)))
+
+    def extend(self, name: str, other: "Run", added: DataFrame, **kw) -> DataFrame:
+        """The table of ``other`` plus the rows ``added``; only the added rows are written."""
+        link = self._link_path(name)
+        if not self.store.fs.exists(link):
+            if not self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS"):
+                self.write(name, added, **kw)
+            self.store.fs.create_atomically(
+                link, "\n".join(other.locations(name) + [self.table_path(name)])
+            )
+        return self.read(name)
+
+    def added(self, name: str) -> DataFrame:
+        """Rows this run added to a table it extends."""
+        return self.store.spark.read.parquet(self.table_path(name))
 
     def write(self, name: str, df: DataFrame, *, partition_by=None, sort_within=None, layout=None) -> DataFrame:
         """Store a table of this run and return it read back, so keys are fixed."""
