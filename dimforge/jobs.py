@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
 from dimforge.operators.keys import max_key
-from dimforge.plans import audit, incremental, merge, pending, quality, reports
+from dimforge.plans import analytics, audit, incremental, merge, pending, quality, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
@@ -428,3 +428,39 @@ def incremental_refresh_by_delivery(spark, data_dir):
     return incremental.incremental_refresh(
         spark, _extract(spark, data_dir), read_table(spark, data_dir, DELIVERIES), root, fingerprint
     )
+
+
+# --- analytics and whole-job entry points ------------------------------------------------
+
+def frequent_product_pairs(spark, data_dir, min_baskets: int = 3):
+    return analytics.frequent_product_pairs(_published(spark, data_dir), min_baskets)
+
+
+def customer_segments_kmeans(spark, data_dir):
+    return analytics.customer_segments_kmeans(_published(spark, data_dir))
+
+
+def pet_category_classifier(spark, data_dir):
+    return analytics.pet_category_classifier(_published(spark, data_dir))
+
+
+def weekly_demand_forecast(spark, data_dir):
+    return analytics.weekly_demand_forecast(_published(spark, data_dir))
+
+
+def run_etl_end_to_end(spark, data_dir):
+    """Land, rebuild, validate and publish the warehouse, then return the flagship report.
+
+    The refresh writes the row-count audit into the run before publishing.
+    """
+    refresh_from_folder(spark, data_dir)
+    return reports.revenue_by_pet_category(_published(spark, data_dir))
+
+
+def resume_refresh_after_stop(spark, data_dir):
+    """Refresh that first looks for a run a stopped refresh left unfinished.
+
+    Finished tables of that run are kept, unfinished ones rebuilt, and the
+    run is published only after every check passes.
+    """
+    return refresh_from_folder(spark, data_dir)
