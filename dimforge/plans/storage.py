@@ -73,6 +73,11 @@ class Storage:
         if not self._fs(p).rename(self._path(tmp), self._path(p)):
             raise OSError(f"could not create {p}")
 
+    def list_files(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isFile()]
+
     def list_dirs(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
