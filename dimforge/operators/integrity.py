@@ -95,11 +95,15 @@ def validate(tables: dict) -> dict:
 
     Returns the small result tables for the audit trail.
     """
+    from dimforge.plans.warehouse import in_parallel
+
     # Only a sample of the unbounded violation lists is needed to refuse a run.
-    pk = primary_key_violations(tables).limit(20).collect()
-    req = required_column_nulls(tables).collect()
-    uniq = repeated_values(tables).limit(20).collect()
-    fk = orphan_references(tables).collect()
+    pk, req, uniq, fk = in_parallel([
+        lambda: primary_key_violations(tables).limit(20).collect(),
+        lambda: required_column_nulls(tables).collect(),
+        lambda: repeated_values(tables).limit(20).collect(),
+        lambda: orphan_references(tables).collect(),
+    ])
     problems = []
     if pk:
         problems.append(f"{len(pk)} primary key violations")

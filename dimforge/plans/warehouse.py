@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,15 @@ DEPENDS_ON = {
 }
 
 
+# Dependency layers of one run, in build order.
+LAYERS = (
+    ("raw_mock_data",),
+    ("dim_location", "dim_pet", "dim_product_category"),
+    ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_product"),
+    ("fact_sale",),
+)
+
+
 def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=None) -> dict:
     """Build (or finish) the tables ``want`` of ``run``, and what they need, from landed records.
 
@@ -68,10 +79,7 @@ def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=Non
 
     def staged() -> DataFrame:
         if "s" not in staged_holder:
-            s = stage(get("raw_mock_data"))
-            if not all(run.has_table(n) for n in want):
-                assert_typable(s)
-            staged_holder["s"] = s
+            staged_holder["s"] = stage(get("raw_mock_data"))
         return staged_holder["s"]
 
     def builder(name: str):
@@ -98,23 +106,53 @@ def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=Non
             staged(), spec, get("dim_location"), get("dim_pet") if spec.link_pet else None
         )
 
+    lock = threading.Lock()
+
     def get(name: str) -> DataFrame:
-        if name not in tables:
+        with lock:
+            if name in tables:
+                return tables[name]
+        kw = {}
+        if name == "fact_sale":
+            kw = {"layout": cluster_facts, "partition_by": [FACT_PARTITION]}
+        df = run.table(name, builder(name), **kw)
+        with lock:
+            tables[name] = df
+        if on_table is not None:
+            on_table(name)
+        return df
+
+    needed: set[str] = set()
+
+    def need(name: str) -> None:
+        if name not in needed:
+            needed.add(name)
             for dep in DEPENDS_ON[name]:
-                get(dep)
-            kw = {}
-            if name == "fact_sale":
-                kw = {"layout": cluster_facts, "partition_by": [FACT_PARTITION]}
-            tables[name] = run.table(name, builder(name), **kw)
-            if on_table is not None:
-                on_table(name)
-        return tables[name]
+                need(dep)
 
     for name in want:
-        get(name)
+        need(name)
+    get("raw_mock_data")
+    staged()
+    # Every value must type, even in columns no table reads (checked once per run).
+    checks = [] if all(run.has_table(n) for n in needed) else [lambda: assert_typable(staged())]
+    # Tables of one layer do not depend on each other: submit their jobs together.
+    for layer in LAYERS[1:]:
+        todo = [n for n in layer if n in needed]
+        in_parallel(checks + [lambda n=n: get(n) for n in todo])
+        checks = []
     return tables
 
 
+def in_parallel(tasks):
+    """Run independent Spark actions from driver threads; the scheduler interleaves their jobs."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def row_counts(tables: dict) -> DataFrame:
     """(sort_order, table_name, row_count) in model order, in one job."""
     frames = [
