@@ -501,6 +501,19 @@ WHERE c.email = '{wanted}'
 """
 
 
+CUSTOMER_PURCHASE_HISTORY_DEFAULT_SQL = W + """
+, top AS (
+    SELECT c.email FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
+    GROUP BY c.email ORDER BY count(*) DESC, c.email LIMIT 1
+)
+SELECT f.sale_id, f.sale_date, p.product_name, pc.pet_category, f.sale_quantity, f.unit_price, f.sale_total_price
+FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
+JOIN dim_product p ON p.product_id = f.product_id
+JOIN dim_product_category pc ON pc.category_id = p.category_id
+WHERE c.email = (SELECT email FROM top)
+"""
+
+
 # --- sellers and stores -----------------------------------------------------------
 
 def seller_performance(t: dict) -> DataFrame:

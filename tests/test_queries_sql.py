@@ -1,0 +1,81 @@
+"""Every job with a SQL statement of its result, compared on the smallest data folder."""
+
+import pytest
+
+from dimforge import jobs
+from dimforge.plans import analytics as AN
+from dimforge.plans import audit as A
+from dimforge.plans import pending as P
+from dimforge.plans import quality as Q
+from dimforge.plans import reports as R
+from dimforge.plans import warehouse_sql as WS
+from tests.compare import assert_same, duck_connection
+
+CASES = {
+    "build_raw": WS.RAW_TABLE_SQL,
+    "stage_extract": WS.STAGED_TABLE_SQL,
+    "build_dim_location": WS.select_table("dim_location"),
+    "build_dim_pet": WS.select_table("dim_pet"),
+    "build_dim_product_category": WS.select_table("dim_product_category"),
+    "build_dim_customer": WS.select_table("dim_customer"),
+    "build_dim_seller": WS.select_table("dim_seller"),
+    "build_dim_store": WS.select_table("dim_store"),
+    "build_dim_supplier": WS.select_table("dim_supplier"),
+    "build_dim_product": WS.select_table("dim_product"),
+    "build_fact_sale": WS.select_table("fact_sale"),
+    "refresh_warehouse": WS.TABLE_ROW_COUNTS_SQL,
+    "table_row_counts": WS.TABLE_ROW_COUNTS_SQL,
+    "revenue_by_pet_category": R.REVENUE_BY_PET_CATEGORY_SQL,
+    "sales_count": R.SALES_COUNT_SQL,
+    "revenue_by_category": R.REVENUE_BY_CATEGORY_SQL,
+    "revenue_by_customer_age_band": R.REVENUE_BY_CUSTOMER_AGE_BAND_SQL,
+    "revenue_by_customer_country": R.REVENUE_BY_CUSTOMER_COUNTRY_SQL,
+    "revenue_by_store_location": R.REVENUE_BY_STORE_LOCATION_SQL,
+    "revenue_by_supplier": R.REVENUE_BY_SUPPLIER_SQL,
+    "supplier_to_store_country_flows": R.SUPPLIER_TO_STORE_COUNTRY_FLOWS_SQL,
+    "pet_type_vs_pet_category": R.PET_TYPE_VS_PET_CATEGORY_SQL,
+    "monthly_revenue_by_pet_category": R.MONTHLY_REVENUE_BY_PET_CATEGORY_SQL,
+    "revenue_rollup_by_category": R.REVENUE_ROLLUP_BY_CATEGORY_SQL,
+    "yearly_pet_category_growth": R.YEARLY_PET_CATEGORY_GROWTH_SQL,
+    "customers_by_pet": R.CUSTOMERS_BY_PET_SQL,
+    "customer_lifetime_value": R.CUSTOMER_LIFETIME_VALUE_SQL,
+    "customer_rfm_scores": R.CUSTOMER_RFM_SCORES_SQL,
+    "repeat_purchase_gaps": R.REPEAT_PURCHASE_GAPS_SQL,
+    "monthly_cohort_retention": R.MONTHLY_COHORT_RETENTION_SQL,
+    "seller_performance": R.SELLER_PERFORMANCE_SQL,
+    "rolling_28_day_store_revenue": R.ROLLING_28_DAY_STORE_REVENUE_SQL,
+    "daily_sales_in_range": R.daily_sales_in_range_sql(*jobs.DEFAULT_RANGE),
+    "customer_purchase_history": R.CUSTOMER_PURCHASE_HISTORY_DEFAULT_SQL,
+    "product_sales_summary": R.PRODUCT_SALES_SUMMARY_SQL,
+    "top_products_per_pet_category": R.TOP_PRODUCTS_PER_PET_CATEGORY_SQL,
+    "product_rating_by_category": R.PRODUCT_RATING_BY_CATEGORY_SQL,
+    "product_variants": R.PRODUCT_VARIANTS_SQL,
+    "expired_product_sales": R.EXPIRED_PRODUCT_SALES_SQL,
+    "check_primary_keys": A.CHECK_PRIMARY_KEYS_SQL,
+    "check_required_columns": A.CHECK_REQUIRED_COLUMNS_SQL,
+    "check_unique_emails": A.CHECK_UNIQUE_EMAILS_SQL,
+    "check_foreign_keys": A.CHECK_FOREIGN_KEYS_SQL,
+    "dropped_sales": A.DROPPED_SALES_SQL,
+    "reconcile_fact_to_extract": A.RECONCILE_FACT_TO_EXTRACT_SQL,
+    "apply_removal_requests": A.APPLY_REMOVAL_REQUESTS_SQL,
+    "write_clustered_fact": WS.select_table("fact_sale"),
+    "profile_extract_columns": Q.PROFILE_EXTRACT_COLUMNS_SQL,
+    "relanded_records": Q.RELANDED_RECORDS_SQL,
+    "late_sales": Q.late_sales_sql(7),
+    "total_price_mismatches": Q.TOTAL_PRICE_MISMATCHES_SQL,
+    "product_price_history": Q.PRODUCT_PRICE_HISTORY_SQL,
+    "case_variant_emails": Q.CASE_VARIANT_EMAILS_SQL,
+    "reconcile_deliveries": P.RECONCILE_DELIVERIES_SQL,
+    "frequent_product_pairs": AN.FREQUENT_PRODUCT_PAIRS_SQL,
+    "run_etl_end_to_end": R.REVENUE_BY_PET_CATEGORY_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def duck(small_dir):
+    return duck_connection(small_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, small_dir, duck, name):
+    assert_same(getattr(jobs, name)(spark, small_dir), duck, CASES[name])
