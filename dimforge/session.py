@@ -11,21 +11,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Fallback roots of sessions whose cluster names no checkpoint folder.
+_FALLBACK_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and run directories.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a laptop or a test) does this pick a fresh local folder and record it in
-    the session, so every later call agrees.
+    (a laptop or a test) does this pick a fresh local folder, once per Spark
+    context, so every later call agrees.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="dimforge-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
+        root = _FALLBACK_ROOTS.get(id(sc))
+        if root is None:
+            root = tempfile.mkdtemp(prefix="dimforge-")
+            _FALLBACK_ROOTS[id(sc)] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
