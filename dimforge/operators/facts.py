@@ -65,6 +65,10 @@ def resolve_facts(staged: DataFrame, dims: dict, products: DataFrame) -> DataFra
 
 
 def number_facts(facts: DataFrame, *, start: int = 1) -> DataFrame:
-    """``sale_id`` is the rank of ``raw_id`` among surviving facts."""
-    numbered = number_rows(facts, ["raw_id"], "sale_id", start=start, split_ties=False)
+    """``sale_id`` is the rank of ``raw_id`` among surviving facts.
+
+    Always the checkpointed partition path: counting first would evaluate the
+    six lookups twice.
+    """
+    numbered = number_rows(facts, ["raw_id"], "sale_id", start=start, split_ties=False, small_rows=0)
     return numbered.select(*FACT_COLUMNS)

@@ -68,13 +68,18 @@ def repeated_values(tables: dict) -> DataFrame:
     return _union(frames)
 
 
-def orphan_references(tables: dict) -> DataFrame:
-    """Per reference rule, child rows whose non-NULL value has no parent (12 rows)."""
+def orphan_references(tables: dict, parents: dict | None = None) -> DataFrame:
+    """Per reference rule, child rows whose non-NULL value has no parent (12 rows).
+
+    ``parents`` (default: ``tables``) supplies the parent tables, so the child
+    rows of an increment can be checked against whole parent tables.
+    """
+    parents = tables if parents is None else parents
     frames = []
     for child, col, parent, key in FOREIGN_KEYS:
         refs = tables[child].select(F.col(col).alias("__ref")).filter(F.col("__ref").isNotNull())
-        parents = tables[parent].select(F.col(key).alias("__ref"))
-        orphans = refs.join(parents, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        parent_keys = parents[parent].select(F.col(key).alias("__ref"))
+        orphans = refs.join(parent_keys, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
         frames.append(
             orphans.select(
                 F.lit(child).alias("child_table"),
@@ -86,24 +91,50 @@ def orphan_references(tables: dict) -> DataFrame:
     return _union(frames)
 
 
+def overlaps(before: dict, added: dict) -> DataFrame:
+    """Added keys and unique values that already exist in the earlier tables."""
+    frames = []
+    rules = [(t, PRIMARY_KEYS[t]) for t in TABLE_NAMES] + list(UNIQUE_COLUMNS)
+    for t, c in rules:
+        hits = added[t].select(F.col(c).alias("__v")).filter(F.col("__v").isNotNull()).join(
+            before[t].select(F.col(c).alias("__v")), "__v", "left_semi"
+        )
+        frames.append(hits.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), F.lit(c).alias("c"), "n"))
+    return _union(frames)
+
+
 class IntegrityError(RuntimeError):
     """A warehouse run broke a key or reference rule and must not be published."""
 
 
-def validate(tables: dict) -> dict:
+def validate(tables: dict, *, before: dict | None = None, after: dict | None = None) -> dict:
     """Run all four rule sets; raise :class:`IntegrityError` on any violation.
 
+    With ``before`` and ``after``, ``tables`` holds only the rows a merge
+    added to a run that already passed: the rules then run on those rows,
+    references are checked against the whole ``after`` tables, and added
+    keys or unique values must not exist in ``before``. The work then grows
+    with the increment, not with the warehouse.
+
     Returns the small result tables for the audit trail.
     """
     from dimforge.plans.warehouse import in_parallel
 
     # Only a sample of the unbounded violation lists is needed to refuse a run.
-    pk, req, uniq, fk = in_parallel([
+    tasks = [
         lambda: primary_key_violations(tables).limit(20).collect(),
         lambda: required_column_nulls(tables).collect(),
         lambda: repeated_values(tables).limit(20).collect(),
-        lambda: orphan_references(tables).collect(),
-    ])
+        lambda: orphan_references(tables, after).collect(),
+    ]
+    if before is not None:
+        tasks.append(lambda: [r for r in overlaps(before, tables).collect() if r["n"] > 0])
+    results = in_parallel(tasks)
+    pk, req, uniq, fk = results[:4]
+    if before is not None and results[4]:
+        raise IntegrityError(
+            "added rows repeat existing values in " + ", ".join(f"{r['t']}.{r['c']}" for r in results[4])
+        )
     problems = []
     if pk:
         problems.append(f"{len(pk)} primary key violations")

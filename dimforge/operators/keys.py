@@ -25,6 +25,11 @@ def _sort_columns(order_cols) -> list[Column]:
     return cols
 
 
+# Inputs up to this many rows are numbered by one ordered window; the count is
+# taken first, so a single task never receives more than this.
+SMALL_ROWS = 200_000
+
+
 def number_rows(
     df: DataFrame,
     order_cols,
@@ -33,6 +38,7 @@ def number_rows(
     start: int | Column = 1,
     partitions: int | None = None,
     split_ties: bool = True,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_cols`` order.
 
@@ -42,10 +48,18 @@ def number_rows(
     partitions. The partitioned rows are checkpointed before numbering because
     range bounds are sampled and must not change between the size count and
     the numbering.
+
+    Inputs proven to hold at most ``small_rows`` rows skip the partition
+    machinery and use one ordered window (rows that tie on every ordering
+    column are identical in the uses here, so their order does not matter).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_columns(order_cols)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        w = Window.orderBy(*sort)
+        return df.withColumn(name, (F.row_number().over(w) - 1 + start_col.cast("long")).cast("long"))
     if split_ties:
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         sort = sort + [F.col(_TIE)]
@@ -68,7 +82,6 @@ def number_rows(
     offsets = sizes.select(
         _PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF)
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
     out = ranged.join(F.broadcast(offsets), _PART).withColumn(
         name, (F.col(_OFF) + F.col(_POS) + start_col.cast("long")).cast("long")
     )
@@ -82,15 +95,24 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def count_before(df: DataFrame, value: str, name: str, *, descending: bool = False) -> DataFrame:
+def count_before(
+    df: DataFrame, value: str, name: str, *, descending: bool = False, nulls_first: bool | None = None
+) -> DataFrame:
     """Add ``name`` = number of rows whose ``value`` sorts strictly before this row's.
 
     Ties share a count, as in ``rank() - 1``. Distinct values are counted with
     a partial aggregation, numbered in value order by :func:`number_rows`-style
     partition offsets, and joined back, so no window spans the whole table.
-    NULL sorts first ascending and last descending.
+    NULL sorts first ascending and last descending unless ``nulls_first`` says
+    otherwise (NULL first in a descending order means NULL counts as largest).
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    if nulls_first is None:
+        nulls_first = not descending
+    c = F.col(value)
+    if descending:
+        order = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+    else:
+        order = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
     weights = df.groupBy(value).agg(F.count(F.lit(1)).alias("__w"))
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,3 +133,14 @@ def count_before(df: DataFrame, value: str, name: str, *, descending: bool = Fal
         F.col(value).alias("__v"), (F.col(_OFF) + F.col("__local")).cast("long").alias(name)
     )
     return df.join(ranks, df[value].eqNullSafe(ranks["__v"]), "left").drop("__v")
+
+
+def max_keys(tables: dict, keys: dict) -> dict:
+    """Largest value of each table's key (0 when empty), all in one job."""
+    frames = [
+        tables[t].agg(F.max(k).cast("long").alias("m")).select(F.lit(t).alias("t"), "m") for t, k in keys.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return {r["t"]: int(r["m"] or 0) for r in out.collect()}

@@ -62,8 +62,12 @@ def customer_features(tables: dict) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.coalesce(F.col("sale_total_price"), F.lit(0))).cast("double").alias("monetary"),
     )
-    # Pet categories are a handful of animal groups; the pivot needs their list.
-    pets = [r[0] for r in facts.select(F.coalesce("pet_category", F.lit("(none)"))).distinct().collect()]
+    # The pivot needs the list of pet categories: read it from the category
+    # dimension (a handful of animal groups), not from the facts.
+    pets = [
+        r[0]
+        for r in tables["dim_product_category"].select(F.coalesce("pet_category", F.lit("(none)"))).distinct().collect()
+    ]
     mix = (
         facts.withColumn("__pc", F.coalesce("pet_category", F.lit("(none)")))
         .groupBy("customer_id").pivot("__pc", sorted(pets)).count().na.fill(0)

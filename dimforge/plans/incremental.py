@@ -60,7 +60,7 @@ def incremental_refresh(
                 run.mark_checked()
             store.publish(run)
         else:
-            run, _ = merge_records(spark, base, part, store, key(k))
+            run, _ = merge_records(spark, base, part, store, key(k), report=False)
         base = run
         if on_batch is not None:
             on_batch(k)

@@ -2,8 +2,8 @@
 
 Facts are partitioned by sale year (a NULL date gets its own partition and is
 kept) and, inside each file, sorted by sale date, customer and product, so
-Parquet min/max statistics let a date range, a customer or a product skip most
-row groups. The partition count follows the data size through AQE.
+Parquet min/max statistics let a date range skip most row groups; bloom
+filters on ``customer_id`` and ``product_id`` do the same for key lookups.
 """
 
 from __future__ import annotations
@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 FACT_PARTITION = "sale_year"
 
+# Parquet bloom filters let an equality lookup on these keys skip row groups.
+FACT_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#customer_id": "true",
+    "parquet.bloom.filter.enabled#product_id": "true",
+}
+
 
 def cluster_facts(facts: DataFrame) -> DataFrame:
     return facts.withColumn(FACT_PARTITION, F.year("sale_date")).repartitionByRange(

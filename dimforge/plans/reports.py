@@ -385,7 +385,8 @@ def customer_rfm_scores(t: dict) -> DataFrame:
     n = per_key.count()
     scored = count_before(per_key, "frequency", "__cf")
     scored = count_before(scored, "monetary", "__cm")
-    scored = count_before(scored, "recency_days", "__cr", descending=True)
+    # NULL recency (no dated sale) counts as the largest, i.e. the worst.
+    scored = count_before(scored, "recency_days", "__cr", descending=True, nulls_first=True)
     score = lambda c: (1 + F.floor(F.lit(5) * F.col(c) / F.lit(max(n, 1)))).cast("int")
     return scored.join(t["dim_customer"].select("customer_id", "email"), "customer_id").select(
         "email",
@@ -481,8 +482,10 @@ FROM a JOIN s ON s.cohort_month = a.cohort_month
 def customer_purchase_history(t: dict, email: str) -> DataFrame:
     """Every fact of one customer, found by exact email (outer spaces of the argument removed)."""
     wanted = email.strip(" ")
-    customer = t["dim_customer"].filter(F.col("email") == F.lit(wanted)).select("customer_id")
-    facts = t["fact_sale"].join(customer, "customer_id")
+    # Email is unique in the dimension: resolve it to at most one key first, so
+    # the fact scan gets a literal key filter (row-group statistics, bloom filter).
+    keys = [r[0] for r in t["dim_customer"].filter(F.col("email") == F.lit(wanted)).select("customer_id").take(2)]
+    facts = t["fact_sale"].filter(F.col("customer_id").isin(keys) if keys else F.lit(False))
     product = t["dim_product"].select("product_id", "product_name", "category_id")
     category = t["dim_product_category"].select("category_id", "pet_category")
     return facts.join(product, "product_id").join(category, "category_id").select(

@@ -137,11 +137,11 @@ class Run:
         """Rows this run added to a table it extends."""
         return self.store.spark.read.parquet(self.table_path(name))
 
-    def write(self, name: str, df: DataFrame, *, partition_by=None, sort_within=None, layout=None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, *, partition_by=None, layout=None, options=None) -> DataFrame:
         """Store a table of this run and return it read back, so keys are fixed."""
         if layout is not None:
             df = layout(df)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))

@@ -27,7 +27,7 @@ from dimforge.operators.dimensions import (
 )
 from dimforge.operators.facts import number_facts, resolve_facts
 from dimforge.operators.integrity import validate
-from dimforge.plans.layout import FACT_PARTITION, cluster_facts
+from dimforge.plans.layout import FACT_PARTITION, FACT_WRITE_OPTIONS, cluster_facts
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import Run, RunStore
 from dimforge.session import checkpoint_root, configure
@@ -114,7 +114,7 @@ def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=Non
                 return tables[name]
         kw = {}
         if name == "fact_sale":
-            kw = {"layout": cluster_facts, "partition_by": [FACT_PARTITION]}
+            kw = {"layout": cluster_facts, "partition_by": [FACT_PARTITION], "options": FACT_WRITE_OPTIONS}
         df = run.table(name, builder(name), **kw)
         with lock:
             tables[name] = df
