@@ -59,11 +59,16 @@ def stage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(raw)
 
 
-def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Build one table (and what it needs) into an unpublished run and read it back."""
+def _build_run(spark: SparkSession, data_dir: str):
+    """The unpublished run that single-table builds share (resumed while the extract is unchanged)."""
     configure(spark)
     store = RunStore(spark, warehouse_root(spark, data_dir))
-    run = store.start_run(extract_fingerprint(spark, data_dir), kind="build")
+    return store.start_run(extract_fingerprint(spark, data_dir), kind="build")
+
+
+def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one table (and what it needs) into an unpublished run and read it back."""
+    run = _build_run(spark, data_dir)
     tables = build_tables(run, read_table(spark, data_dir, EXTRACT), want=(name,))
     df = tables[name]
     if name == "fact_sale":
@@ -293,8 +298,8 @@ def _extract(spark, data_dir):
 
 
 def _raw(spark, data_dir):
-    """The raw table of the published run (records numbered by ``raw_id``)."""
-    return _published(spark, data_dir)["raw_mock_data"]
+    """The numbered raw table on its own: these jobs need no dimension or check."""
+    return _build_one(spark, data_dir, "raw_mock_data")
 
 
 def profile_extract_columns(spark, data_dir):
@@ -372,7 +377,8 @@ def cast_failures(spark, data_dir):
 
 def append_pending_to_landing(spark, data_dir):
     """The raw table with accepted pending files appended, stored as its own run."""
-    base = published_run(spark, data_dir)
+    base = _build_run(spark, data_dir)
+    build_tables(base, read_table(spark, data_dir, EXTRACT), want=("raw_mock_data",))
     fresh = pending.new_files_only(_accepted(spark, data_dir), base.read("raw_mock_data"))
     store = RunStore(spark, warehouse_root(spark, data_dir) + "/appended")
     fingerprint = base.run_id + "|" + input_fingerprint(spark, [table_path(data_dir, PENDING_CSV)])
