@@ -242,3 +242,13 @@ def published_run(spark: SparkSession, data_dir: str, *, root: str | None = None
 def published_tables(spark: SparkSession, data_dir: str, *, root: str | None = None) -> dict:
     """Tables of :func:`published_run`."""
     return load_run(published_run(spark, data_dir, root=root))
+
+
+def register_views(tables: dict, *, prefix: str = "") -> list[str]:
+    """Expose a run's tables to ``spark.sql`` as temporary views named after the tables."""
+    names = []
+    for name, df in tables.items():
+        cols = [c for c in df.columns if c != FACT_PARTITION] if name == "fact_sale" else df.columns
+        df.select(*cols).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

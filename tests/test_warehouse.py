@@ -113,3 +113,15 @@ def test_resume_after_stop_publishes_one_complete_run(spark, scratch):
         assert sorted(map(tuple, a[name].select(*cols).collect()), key=str) == sorted(
             map(tuple, b[name].select(*cols).collect()), key=str
         )
+
+
+def test_views_answer_sql(spark, scratch):
+    from dimforge.plans.warehouse import register_views
+
+    _, t = build(spark, [{}, {}, {"pet_category": None}], scratch)
+    register_views(t, prefix="w_")
+    rows = spark.sql(
+        "SELECT pc.pet_category, count(*) AS n FROM w_fact_sale f JOIN w_dim_product p USING (product_id) "
+        "JOIN w_dim_product_category pc USING (category_id) GROUP BY pc.pet_category ORDER BY n DESC"
+    ).collect()
+    assert [(r[0], r[1]) for r in rows] == [("Dogs", 2), (None, 1)]
