@@ -38,7 +38,11 @@ def _summarise(k: int):
             if len(counts) > 2 * k:
                 counts = reduce_(counts)
         counts = reduce_(counts)
-        yield pd.DataFrame({"item": list(counts.keys()), "weight": list(counts.values())}, columns=["item", "weight"])
+        if counts:
+            yield pd.DataFrame({
+                "item": pd.Series(list(counts.keys()), dtype=object),
+                "weight": pd.Series(list(counts.values()), dtype="float64"),
+            })
 
     return run
 

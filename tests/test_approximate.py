@@ -26,6 +26,12 @@ def test_heavy_hitters_error_bound(spark):
         assert exact[item] - total / (k + 1) - 1e-9 <= e <= exact[item]
 
 
+def test_heavy_hitters_with_empty_partitions(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2)], "item string, w int").repartition(8)
+    est = {r["item"]: r["estimate"] for r in heavy_hitters(df, "item", "w", k=10, top=5).collect()}
+    assert est == {"a": 5.0, "b": 1.0}
+
+
 def test_approx_jobs_within_bounds(spark, small_dir):
     t = published_tables(spark, small_dir)
     raw = t["raw_mock_data"]
