@@ -23,14 +23,14 @@ def write(folder, name, text):
 
 
 def test_list_order_duplicates_and_quoting(spark, scratch):
-    a = write(scratch, "MOCK DATA (1).csv", HEADER + "\n" + row(customer_first_name='"A, ""x"""', customer_last_name='""',
+    a = write(scratch, "till export (1).csv", HEADER + "\n" + row(customer_first_name='"A, ""x"""', customer_last_name='""',
                                                                 customer_age="", product_description='"l1\nl2"') + "\n" + row() + "\n")
-    b = write(scratch, "MOCK DATA.csv", HEADER + "\r\n" + row(source_id="9") + "\r\n")
+    b = write(scratch, "till export.csv", HEADER + "\r\n" + row(source_id="9") + "\r\n")
     bad = write(scratch, "short.csv", HEADER + "\n" + row() + "\n" + ",".join(["x"] * 49) + "\n")
     raw, rejected = land_csv_files(spark, [b, a, b, bad])
     rows = sorted(raw.collect(), key=lambda r: r["raw_id"])
     assert [(r["raw_id"], r["file_name"], r["record_no"]) for r in rows] == [
-        (1, "MOCK DATA.csv", 1), (2, "MOCK DATA (1).csv", 1), (3, "MOCK DATA (1).csv", 2), (4, "MOCK DATA.csv", 1)
+        (1, "till export.csv", 1), (2, "till export (1).csv", 1), (3, "till export (1).csv", 2), (4, "till export.csv", 1)
     ]
     first = rows[1]
     assert first["customer_first_name"] == 'A, "x"'
