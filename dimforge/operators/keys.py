@@ -54,12 +54,14 @@ def number_rows(
     column are identical in the uses here, so their order does not matter).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_columns(order_cols)
     start_col = start if isinstance(start, Column) else F.lit(start)
     if small_rows and df.limit(small_rows + 1).count() <= small_rows:
         w = Window.orderBy(*sort)
         return df.withColumn(name, (F.row_number().over(w) - 1 + start_col.cast("long")).cast("long"))
+    from dimforge.session import partitions_for
+
+    n = partitions or partitions_for(df)
     if split_ties:
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         sort = sort + [F.col(_TIE)]
@@ -113,9 +115,11 @@ def count_before(
         order = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
     else:
         order = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+    from dimforge.session import partitions_for
+
     weights = df.groupBy(value).agg(F.count(F.lit(1)).alias("__w"))
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions_for(weights)
     ranged = (
         weights.repartitionByRange(n, order)
         .withColumn(_PART, F.spark_partition_id())

@@ -21,6 +21,10 @@ FACT_WRITE_OPTIONS = {
 
 
 def cluster_facts(facts: DataFrame) -> DataFrame:
+    """Range-partition by (year, date, customer) into size-derived partitions, sort inside files."""
+    from dimforge.session import partitions_for
+
+    n = partitions_for(facts)
     return facts.withColumn(FACT_PARTITION, F.year("sale_date")).repartitionByRange(
-        F.col(FACT_PARTITION), F.col("sale_date"), F.col("customer_id")
+        n, F.col(FACT_PARTITION), F.col("sale_date"), F.col("customer_id")
     ).sortWithinPartitions("sale_date", "customer_id", "product_id")

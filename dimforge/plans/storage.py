@@ -84,6 +84,10 @@ class Storage:
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p)) if s.isDirectory()]
 
 
+# A merged table is read as the union of its parts; past this many it is rewritten whole.
+MAX_PARTS = 16
+
+
 class Run:
     """One warehouse run folder."""
 
@@ -122,9 +126,19 @@ class Run:
         """Take an unchanged table from ``other`` without copying its files."""
         self.store.fs.create_atomically(self._link_path(name), "\n".join(other.locations(name)))
 
-    def extend(self, name: str, other: "Run", added: DataFrame, **kw) -> DataFrame:
-        """The table of ``other`` plus the rows ``added``; only the added rows are written."""
+    def extend(self, name: str, other: "Run", added: DataFrame, *, compact=None, **kw) -> DataFrame:
+        """The table of ``other`` plus the rows ``added``; only the added rows are written.
+
+        Once a table consists of ``MAX_PARTS`` parts, the next merge rewrites
+        it whole (``compact`` reshapes the union, e.g. re-clusters facts), so
+        reads never fan out over an ever-growing list of folders.
+        """
         link = self._link_path(name)
+        if not self.store.fs.exists(link) and len(other.locations(name)) >= MAX_PARTS:
+            if not self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS"):
+                whole = other.read(name).unionByName(added.select(*other.read(name).columns))
+                self.write(name, compact(whole) if compact else whole, **kw)
+            return self.read(name)
         if not self.store.fs.exists(link):
             if not self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS"):
                 self.write(name, added, **kw)
@@ -133,9 +147,16 @@ class Run:
             )
         return self.read(name)
 
-    def added(self, name: str) -> DataFrame:
-        """Rows this run added to a table it extends."""
-        return self.store.spark.read.parquet(self.table_path(name))
+    def _is_whole(self, name: str, other: "Run") -> bool:
+        return len(other.locations(name)) >= MAX_PARTS
+
+    def added(self, name: str, other: "Run | None" = None) -> DataFrame:
+        """Rows this run added to a table it extends (relative to ``other`` when it was compacted)."""
+        own = self.store.spark.read.parquet(self.table_path(name))
+        if other is not None and self._is_whole(name, other):
+            key = [c for c in own.columns if c.endswith("_id")][:1]
+            return own.join(other.read(name).select(*key), key, "left_anti")
+        return own
 
     def write(self, name: str, df: DataFrame, *, partition_by=None, layout=None, options=None) -> DataFrame:
         """Store a table of this run and return it read back, so keys are fixed."""

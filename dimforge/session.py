@@ -52,3 +52,24 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
     return spark
+
+
+# Bytes per partition when a job picks a partition count itself.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for repartitioning ``df``: its estimated size over ``target_bytes``.
+
+    Never below ``spark.sql.shuffle.partitions``. The size is Catalyst's
+    estimate for the optimized plan (file sizes for scans), so a fixed
+    setting tuned for small data does not leave huge partitions on large data.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        value = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = value if isinstance(value, int) else int(value.toString())
+    except Exception:
+        return floor
+    return int(max(floor, min(size // target_bytes + 1, MAX_PARTITIONS)))
