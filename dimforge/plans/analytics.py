@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,7 +125,7 @@ def pet_category_classifier(tables: dict) -> DataFrame:
     scored = model.transform(texts)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_pet_category", labels=labels)
     out = to_label.transform(scored)
-    confidence = F.array_max(F.from_json(F.to_json(F.struct(F.col("probability").alias("v"))), "v struct<values: array<double>>")["v"]["values"])
+    confidence = F.array_max(vector_to_array("probability"))
     return out.select(
         "product_id", "product_name", "category_name", "pet_category", "predicted_pet_category",
         confidence.alias("confidence"),

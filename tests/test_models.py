@@ -1,13 +1,17 @@
 """Learning jobs: held-out accuracy, segment shape and forecast shape."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from dimforge.plans import analytics
 from dimforge.plans.warehouse import published_tables
+from tests.conftest import data_root
 
 
-def test_pet_category_classifier_held_out_accuracy(spark, small_dir):
-    t = published_tables(spark, small_dir)
+def test_pet_category_classifier_held_out_accuracy(spark):
+    # sf0.01 has about 480 labelled products: enough for a held-out quarter to be a stable measure.
+    t = published_tables(spark, os.path.join(data_root(), "sf0.01"))
     texts = analytics.product_texts(t).filter(F.col("pet_category").isNotNull())
     train, test = texts.randomSplit([0.75, 0.25], seed=3)
     model = analytics.pet_category_model(train)
