@@ -21,9 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# Bumped whenever stored tables change shape or meaning, so older runs are not reused.
+RUN_FORMAT = "3"
+
+
 def input_fingerprint(spark: SparkSession, paths) -> str:
-    """Size and modification time of each input, so a stored run can tell
-    whether it was built from the same data."""
+    """Size and modification time of each input (and the run format), so a
+    stored run can tell whether it was built from the same data."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -37,4 +41,4 @@ def input_fingerprint(spark: SparkSession, paths) -> str:
             total += st.getLen()
             newest = max(newest, st.getModificationTime())
         parts.append(f"{p}:{total}:{newest}")
-    return "|".join(parts)
+    return "|".join([f"format={RUN_FORMAT}"] + parts)
