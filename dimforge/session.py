@@ -59,17 +59,39 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_PARTITIONS = 200_000
 
 
-def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partition count for repartitioning ``df``: its estimated size over ``target_bytes``.
+def _as_int(value) -> int:
+    return value if isinstance(value, int) else int(value.toString())
+
+
+def input_bytes(df) -> int | None:
+    """Sum of the estimated sizes of the plan's inputs (file sizes for scans).
 
-    Never below ``spark.sql.shuffle.partitions``. The size is Catalyst's
-    estimate for the optimized plan (file sizes for scans), so a fixed
-    setting tuned for small data does not leave huge partitions on large data.
+    Join estimates without table statistics can be far too large, so only the
+    leaves are summed; a leaf of unknown size (Spark reports a huge default)
+    is skipped. None when no input size is known.
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        value = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = value if isinstance(value, int) else int(value.toString())
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        it = leaves.iterator()
+        total, known = 0, False
+        while it.hasNext():
+            size = _as_int(it.next().stats().sizeInBytes())
+            if size < (1 << 60):
+                total += size
+                known = True
+        return total if known else None
     except Exception:
+        return None
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for repartitioning ``df``: its input size over ``target_bytes``.
+
+    Never below ``spark.sql.shuffle.partitions``, so a setting tuned for small
+    data does not leave huge partitions on large data.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = input_bytes(df)
+    if size is None:
         return floor
     return int(max(floor, min(size // target_bytes + 1, MAX_PARTITIONS)))
