@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.mixing import mix_to_targets
 from dimforge.llm.neighbours import nearest
+from dimforge.llm.ngram_join import group_similar
 from dimforge.llm.packing import pack_documents
 from dimforge.llm.quality_rules import apply_quality_rules
 from dimforge.llm.secret_scan import KINDS, scan_secrets
+from dimforge.llm.substring_dedup import remove_repeated_passages
+from dimforge.llm.suffix_dedup import remove_repeated_bytes
+from dimforge.llm.token_files import read_token_files, with_starts, write_token_files
 from dimforge.llm.warc import read_records, write_archives
 
 
@@ -64,3 +68,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should occur for the corpus to reach its target mixture."""
     return mix_to_targets(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of each document by shared runs of four words, at a similarity of 0.85."""
+    return group_similar(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of 13 words that an earlier one holds."""
+    left = remove_repeated_passages(_table(spark, data_dir, "documents"), length=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_factors")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one holds."""
+    left = remove_repeated_bytes(_table(spark, data_dir, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files and describe each one as read back."""
+    index = write_token_files(_table(spark, data_dir, "documents"), _word_tokenizer())
+    return read_token_files(with_starts(index), with_ids=False)

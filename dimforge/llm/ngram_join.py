@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,22 +100,110 @@ def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _counts(sets: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle, by counter; a table of fixed size from all sets."""
-    pieces = 64
+def describe_sets(docs: DataFrame, counts: Broadcast, size: int, percent: int, lower: bool) -> DataFrame:
+    """One row per document: the size and fingerprint of its shingle set, its prefix, and how its shingles spread over 8 parts."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8_000_000):
+            rows = []
+            for own in shingle_sets(batch.column("text"), size, lower):
+                n = len(own)
+                order = np.lexsort((own, counts.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))
+                prefix = own[order[: n + percent * -n // 100 + 1]] if n else own
+                rows.append((n, int(mixed(own).sum().view(np.int64)), int(mixed(own * MIX).sum().view(np.int64)), prefix.view(np.int64), np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=8)))
+            columns = list(zip(*rows, strict=True))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=["doc_id", "n", "print1", "print2", "prefix", "parts"])
+
+    return docs.mapInArrow(describe, "doc_id long, n long, print1 long, print2 long, prefix array<long>, parts array<int>")
+
+
+def shingle_counts(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
+    """How many shingles of all documents fall to each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-            total += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(range(pieces)), pa.array([x.tobytes() for x in np.split(total, pieces)])], names=["piece", "counts"])
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches, "text", 8_000_000):
+            for own in shingle_sets(batch.column("text"), size, lower):
+                np.add.at(total, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
+        for piece, part in enumerate(np.split(total, 64)):
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([part], pa.list_(pa.int64()))], names=["piece", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(COUNTERS // pieces, np.uint64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.uint32 if len(counts.as_py()) == 4 * len(total) else np.uint64)
-        return pa.table({"piece": table.column("piece")[:1], "counts": [total.tobytes()]})
+        total = np.sum([np.asarray(c.values) for c in table.column("counts")], axis=0)
+        return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([total], pa.list_(pa.int64()))})
+
+    schema = "piece long, counts array<long>"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).toArrow()
+    total = np.zeros(COUNTERS, np.int64)
+    for piece, counts in zip(rows.column("piece").to_pylist(), rows.column("counts"), strict=True):
+        total[piece * (COUNTERS // 64) :][: COUNTERS // 64] = np.asarray(counts.values)
+    return total
+
+
+def whole_sets(docs: DataFrame, size: int, lower: bool) -> DataFrame:
+    """The shingle set of each document."""
 
-    rows = sets.select("shingles").mapInArrow(count, "piece long, counts binary").groupBy("piece").applyInArrow(add, "piece long, counts binary").collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.uint64) for r in sorted(rows)]) if rows else np.zeros(COUNTERS, np.uint64)
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8_000_000):
+            sets = [own.view(np.int64) for own in shingle_sets(batch.column("text"), size, lower)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    return docs.mapInArrow(hashes, "doc_id long, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs (a, b) whose whole sets are similar."""
+    for side in "ab":
+        pairs = pairs.join(facts.select(F.col("doc_id").alias(side), F.col("parts").alias(f"parts_{side}"), F.col("n").alias(f"n_{side}")), side)
+    # Sets can't share more shingles than the smaller of them has in each part.
+    most = "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    pairs = pairs.where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.where(f"{100 + percent} * size(array_intersect(set_a, set_b)) >= {percent} * (n_a + n_b)").select("a", "b")
+
+
+def group_similar(docs: DataFrame, *, size: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
+    """Group documents that are linked by similar shingle sets, over any number of links.
+
+    ``docs`` has doc_id and text. Two documents are linked when their sets of
+    shingles (``size`` words in a row) have a Jaccard similarity of at least
+    ``percent`` percent. Returns doc_id, n_shingles and component_id, the
+    smallest doc_id of the group. A document without words is linked with
+    nothing. Rows that repeat a doc_id with other text are not supported:
+    results come one per row, grouped by that doc_id.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size, lower))
+    facts = stored(describe_sets(docs, counts, size, percent, lower), "shingle-facts")
+    known = ["n", "print1", "print2"]
+    classes = facts.where("n > 0").groupBy(*known).agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # Copies that another document stands for.
+    copies = stored(facts.join(classes, known).where("doc_id != class").select("doc_id", "class").distinct(), "copies")
+    single = facts.where("n > 0").join(copies, "doc_id", "left_anti")
+    index = single.select("doc_id", "n", F.posexplode("prefix").alias("at", "token"))
+    shared = index.groupBy("token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by(F.struct("n", "at"), "doc_id").alias("f")).where("first < last")
+    index = stored(index.join(shared.select("token", "first", "f"), "token"), "shared-shingles")
+
+    def room(a: str, b: str) -> str:
+        """Whether pair sizes and the places of the common shingle leave room for a similar rest."""
+        common = f"least({a}.n - {a}.at, {b}.n - {b}.at)"
+        return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {100 + percent} * {common} >= {percent} * ({a}.n + {b}.n)"
+
+    own = index.withColumn("d", F.struct("n", "at"))
+    stars = stored(own.where("doc_id != first").where(room("f", "d")).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "first-pairs")
+    taking_part = index.select("doc_id").distinct()
+    sets = stored(whole_sets(docs.join(taking_part, "doc_id", "left_semi"), size, lower), "shingle-sets")
+    links = stored(_verified(stars, sets, facts, percent), "links")
+
+    labels = stored(component_labels(links), "groups")
+    tagged = index.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("token", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("group"))
+    main = tagged.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main")).where("low < high").select("token", "main")
+    tagged = stored(tagged.join(main, "token"), "open-shingles")
+    rest = tagged.where("group != main").alias("x").join(tagged.alias("y"), F.expr(f"x.token = y.token AND x.group != y.group AND (y.group = y.main OR x.doc_id < y.doc_id) AND {room('x', 'y')}"))
+    rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    links = links.union(_verified(stored(rest, "further-pairs"), sets, facts, percent)).union(copies.select(F.col("class").alias("a"), F.col("doc_id").alias("b")))
+    groups = component_labels(links)
+    result = facts.select("doc_id", F.col("n").alias("n_shingles")).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
