@@ -94,4 +94,5 @@ def read_token_files(index: DataFrame, *, with_ids: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
 
     frames = index.select("file", "offset", "length", "doc_ids", "sizes", "first")
-    return frames.repartition("file", "offset").mapInArrow(read, schema)
+    # A frame is much work in a short row, so each gets about one task.
+    return frames.repartition(max(1, frames.count()), "file", "offset").mapInArrow(read, schema)

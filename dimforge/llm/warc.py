@@ -32,6 +32,8 @@ RECORD = "page_id long, url string, record_type string, refers_to long, payload_
 RECORD_ID = "<urn:page:{}>"
 #: Selected records at most this far apart are fetched together, up to a read of MAX_READ bytes.
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+#: Bytes of an archive that one task reads.
+SECTION = 16 << 20
 
 
 def _columns(schema: str) -> list[str]:
@@ -109,8 +111,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, *, least_bytes:
 
 def read_records(selected: DataFrame) -> DataFrame:
     """Read the records of the selected index rows; the columns are those of RECORD."""
-    # Sections keep the work on one very large archive divisible.
-    by_place = selected.select("archive", "offset", "length").repartition("archive", F.expr("offset div 67108864")).sortWithinPartitions("archive", "offset")
+    # Sections keep the work on one very large archive divisible. Index rows are short, so Spark
+    # would take them for little work: the number of tasks follows from the bytes they stand for.
+    total = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    places = selected.select("archive", "offset", "length", F.expr(f"offset div {SECTION}").alias("section"))
+    by_place = places.repartition(1 + 2 * total // SECTION, "archive", "section").sortWithinPartitions("archive", "offset")
 
     def fetch(archive: str, ranges: list[tuple[int, int]]) -> list[tuple]:
         files, path = FileSystem.from_uri(archive)
