@@ -2,8 +2,8 @@
 
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``
 (``sale_extract``, ``extract_files``, ``extract_csv``, ``removal_requests``).
-Reports read the warehouse run published from that folder's extract and
-build and publish it first when none matches the current extract.
+Reports read the latest published run of that folder's warehouse. The first
+reader builds and publishes one; later changes show after the next refresh.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dimforge.plans import analytics, audit, incremental, merge, pending, qualit
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
+    assert_typable,
     build_tables,
     extract_fingerprint,
     load_run,
@@ -55,8 +56,9 @@ def build_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record cleaned and typed; fails on any untypable value."""
     configure(spark)
-    raw = build_raw_table(read_table(spark, data_dir, EXTRACT))
-    return stage(raw)
+    staged = stage(build_raw_table(read_table(spark, data_dir, EXTRACT)))
+    assert_typable(staged)
+    return staged
 
 
 def _build_run(spark: SparkSession, data_dir: str):

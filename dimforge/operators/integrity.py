@@ -116,15 +116,16 @@ def validate(tables: dict, *, before: dict | None = None, after: dict | None = N
     keys or unique values must not exist in ``before``. The work then grows
     with the increment, not with the warehouse.
 
-    Returns the small result tables for the audit trail.
+    Returns the number of violations of the first and third rule set, and the
+    small result tables of the others.
     """
     from dimforge.plans.warehouse import in_parallel
 
-    # Only a sample of the unbounded violation lists is needed to refuse a run.
+    # The unbounded violation lists are counted, not collected.
     tasks = [
-        lambda: primary_key_violations(tables).limit(20).collect(),
+        lambda: primary_key_violations(tables).count(),
         lambda: required_column_nulls(tables).collect(),
-        lambda: repeated_values(tables).limit(20).collect(),
+        lambda: repeated_values(tables).count(),
         lambda: orphan_references(tables, after).collect(),
     ]
     if before is not None:
@@ -137,12 +138,12 @@ def validate(tables: dict, *, before: dict | None = None, after: dict | None = N
         )
     problems = []
     if pk:
-        problems.append(f"{len(pk)} primary key violations")
+        problems.append(f"{pk} primary key violations")
     bad_req = [r for r in req if r["null_rows"] > 0]
     if bad_req:
         problems.append("NULLs in " + ", ".join(f"{r['table_name']}.{r['column_name']}" for r in bad_req))
     if uniq:
-        problems.append(f"{len(uniq)} repeated unique values")
+        problems.append(f"{uniq} repeated unique values")
     bad_fk = [r for r in fk if r["orphan_rows"] > 0]
     if bad_fk:
         problems.append("orphans in " + ", ".join(f"{r['child_table']}.{r['child_column']}" for r in bad_fk))

@@ -25,11 +25,6 @@ def _sort_columns(order_cols) -> list[Column]:
     return cols
 
 
-# Inputs up to this many rows are numbered by one ordered window; the count is
-# taken first, so a single task never receives more than this.
-SMALL_ROWS = 200_000
-
-
 def number_rows(
     df: DataFrame,
     order_cols,
@@ -38,7 +33,6 @@ def number_rows(
     start: int | Column = 1,
     partitions: int | None = None,
     split_ties: bool = True,
-    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_cols`` order.
 
@@ -48,17 +42,10 @@ def number_rows(
     partitions. The partitioned rows are checkpointed before numbering because
     range bounds are sampled and must not change between the size count and
     the numbering.
-
-    Inputs proven to hold at most ``small_rows`` rows skip the partition
-    machinery and use one ordered window (rows that tie on every ordering
-    column are identical in the uses here, so their order does not matter).
     """
     spark = df.sparkSession
     sort = _sort_columns(order_cols)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
-        w = Window.orderBy(*sort)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + start_col.cast("long")).cast("long"))
     from dimforge.session import partitions_for
 
     n = partitions or partitions_for(df)

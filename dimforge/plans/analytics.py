@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.plans.reports import facts_by_category
-from dimforge.plans.warehouse_sql import WAREHOUSE_CTES_SQL
 
 
 def baskets(tables: dict) -> DataFrame:
@@ -45,15 +44,6 @@ def frequent_product_pairs(tables: dict, min_baskets: int = 3) -> DataFrame:
     )
 
 
-FREQUENT_PRODUCT_PAIRS_SQL = WAREHOUSE_CTES_SQL + """
-, b AS (SELECT DISTINCT f.customer_id, f.sale_date, p.product_name
-        FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id WHERE f.sale_date IS NOT NULL)
-SELECT x.product_name AS product_a, y.product_name AS product_b, count(*) AS baskets
-FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.sale_date = y.sale_date AND x.product_name < y.product_name
-GROUP BY 1, 2 HAVING count(*) >= 3
-"""
-
-
 def customer_features(tables: dict) -> DataFrame:
     """Recency, frequency, monetary value and pet-category mix per buying customer."""
     facts = facts_by_category(tables)

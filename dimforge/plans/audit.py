@@ -22,78 +22,13 @@ from dimforge.operators.integrity import (
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import row_counts
-from dimforge.plans.warehouse_sql import WAREHOUSE_CTES_SQL
 
-W = WAREHOUSE_CTES_SQL
 
 check_primary_keys = primary_key_violations
 check_required_columns = required_column_nulls
 check_unique_emails = repeated_values
 check_foreign_keys = orphan_references
 
-CHECK_PRIMARY_KEYS_SQL = W + """
-, k AS (
-    SELECT 'raw_mock_data' AS table_name, raw_id AS key_value FROM raw_mock_data
-    UNION ALL SELECT 'dim_location', location_id FROM dim_location
-    UNION ALL SELECT 'dim_pet', pet_id FROM dim_pet
-    UNION ALL SELECT 'dim_product_category', category_id FROM dim_product_category
-    UNION ALL SELECT 'dim_customer', customer_id FROM dim_customer
-    UNION ALL SELECT 'dim_seller', seller_id FROM dim_seller
-    UNION ALL SELECT 'dim_store', store_id FROM dim_store
-    UNION ALL SELECT 'dim_supplier', supplier_id FROM dim_supplier
-    UNION ALL SELECT 'dim_product', product_id FROM dim_product
-    UNION ALL SELECT 'fact_sale', sale_id FROM fact_sale
-)
-SELECT table_name, CAST(key_value AS BIGINT) AS key_value,
-       CASE WHEN key_value IS NULL THEN 'null_key' ELSE 'repeated_key' END AS problem, count(*) AS occurrences
-FROM k GROUP BY table_name, key_value HAVING key_value IS NULL OR count(*) > 1
-"""
-
-CHECK_REQUIRED_COLUMNS_SQL = W + """
-SELECT 'dim_location' AS table_name, 'location_role' AS column_name, CAST(count(*) FILTER (WHERE location_role IS NULL) AS BIGINT) AS null_rows FROM dim_location
-UNION ALL SELECT 'dim_customer', 'email', count(*) FILTER (WHERE email IS NULL) FROM dim_customer
-UNION ALL SELECT 'dim_seller', 'email', count(*) FILTER (WHERE email IS NULL) FROM dim_seller
-UNION ALL SELECT 'dim_store', 'email', count(*) FILTER (WHERE email IS NULL) FROM dim_store
-UNION ALL SELECT 'dim_supplier', 'email', count(*) FILTER (WHERE email IS NULL) FROM dim_supplier
-UNION ALL SELECT 'dim_product', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM dim_product
-UNION ALL SELECT 'dim_product', 'category_id', count(*) FILTER (WHERE category_id IS NULL) FROM dim_product
-UNION ALL SELECT 'fact_sale', 'raw_id', count(*) FILTER (WHERE raw_id IS NULL) FROM fact_sale
-UNION ALL SELECT 'fact_sale', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM fact_sale
-UNION ALL SELECT 'fact_sale', 'seller_id', count(*) FILTER (WHERE seller_id IS NULL) FROM fact_sale
-UNION ALL SELECT 'fact_sale', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM fact_sale
-UNION ALL SELECT 'fact_sale', 'store_id', count(*) FILTER (WHERE store_id IS NULL) FROM fact_sale
-UNION ALL SELECT 'fact_sale', 'supplier_id', count(*) FILTER (WHERE supplier_id IS NULL) FROM fact_sale
-"""
-
-CHECK_UNIQUE_EMAILS_SQL = W + """
-, v AS (
-    SELECT 'dim_customer' AS table_name, 'email' AS column_name, email AS value FROM dim_customer
-    UNION ALL SELECT 'dim_seller', 'email', email FROM dim_seller
-    UNION ALL SELECT 'dim_store', 'email', email FROM dim_store
-    UNION ALL SELECT 'dim_supplier', 'email', email FROM dim_supplier
-    UNION ALL SELECT 'fact_sale', 'raw_id', CAST(raw_id AS VARCHAR) FROM fact_sale
-)
-SELECT table_name, column_name, value, count(*) AS occurrences FROM v
-WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
-"""
-
-
-def _orphans_sql(child, col, parent, key):
-    return (
-        f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
-        f"count(*) AS orphan_rows FROM {child} c WHERE c.{col} IS NOT NULL "
-        f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})"
-    )
-
-
-def _foreign_keys_sql():
-    from dimforge.model import FOREIGN_KEYS
-
-    return W + "\n" + "\nUNION ALL\n".join(_orphans_sql(*fk) for fk in FOREIGN_KEYS) + "\n"
-
-
-CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
-
 
 def dropped_sales(tables: dict) -> DataFrame:
     """Raw records that produced no fact, with every reason that applies."""
@@ -115,15 +50,6 @@ def dropped_sales(tables: dict) -> DataFrame:
     )
 
 
-DROPPED_SALES_SQL = W + """
-SELECT m.raw_id, m.customer_email IS NULL AS no_customer_email, m.seller_email IS NULL AS no_seller_email,
-       m.store_email IS NULL AS no_store_email, m.supplier_email IS NULL AS no_supplier_email,
-       m.product_name IS NULL AS no_product_name,
-       (m.product_category IS NULL AND m.pet_category IS NULL) AS no_category
-FROM stg m WHERE NOT EXISTS (SELECT 1 FROM fact_sale f WHERE f.raw_id = m.raw_id)
-"""
-
-
 def reconcile_fact_to_extract(tables: dict) -> DataFrame:
     """Per delivered file: raw records and revenue against the facts built from them."""
     raw = stage(tables["raw_mock_data"], keep=("raw_id", "file_name"), fields=("sale_total_price",))
@@ -141,15 +67,6 @@ def reconcile_fact_to_extract(tables: dict) -> DataFrame:
     )
 
 
-RECONCILE_FACT_TO_EXTRACT_SQL = W + """
-SELECT m.file_name, count(*) AS raw_rows, count(f.raw_id) AS facts, count(*) - count(f.raw_id) AS dropped,
-       CAST(sum(m.sale_total_price) AS DECIMAL(22,2)) AS raw_total,
-       CAST(sum(CASE WHEN f.raw_id IS NOT NULL THEN m.sale_total_price END) AS DECIMAL(22,2)) AS fact_total
-FROM stg m LEFT JOIN fact_sale f ON f.raw_id = m.raw_id
-GROUP BY m.file_name
-"""
-
-
 def removal_effects(tables: dict, requests: DataFrame) -> DataFrame:
     """Per request: raw rows it matches (copies included) and facts of those rows."""
     raw = tables["raw_mock_data"].select("raw_id", "file_name", "record_no")
@@ -168,16 +85,6 @@ def removal_effects(tables: dict, requests: DataFrame) -> DataFrame:
     )
 
 
-APPLY_REMOVAL_REQUESTS_SQL = W + """
-, pr AS (
-    SELECT r.file_name, r.record_no, count(*) AS matched_raw_rows, count(f.raw_id) AS removed_facts
-    FROM raw_mock_data r LEFT JOIN fact_sale f ON f.raw_id = r.raw_id GROUP BY 1, 2
-)
-SELECT q.request_id, coalesce(pr.matched_raw_rows, 0) AS matched_raw_rows, coalesce(pr.removed_facts, 0) AS removed_facts
-FROM removal_requests q LEFT JOIN pr ON pr.file_name = q.file_name AND pr.record_no = q.record_no
-"""
-
-
 def apply_removals(spark, base_tables: dict, base_run, requests: DataFrame, root: str, fingerprint: str) -> DataFrame:
     """Remove requested raw rows and, in cascade, their facts, as a new published run.
 

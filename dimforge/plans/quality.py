@@ -15,10 +15,6 @@ from dimforge.model import ENTITIES, EXPORT_FIELDS, LANDING_KEY
 from dimforge.operators.components import connected_components
 from dimforge.operators.sketches import heavy_hitters
 from dimforge.plans.staging import stage
-from dimforge.plans.warehouse_sql import STAGED_CTES_SQL, WAREHOUSE_CTES_SQL
-
-S = STAGED_CTES_SQL
-W = WAREHOUSE_CTES_SQL
 
 
 def profile_extract_columns(records: DataFrame) -> DataFrame:
@@ -42,21 +38,6 @@ def profile_extract_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def _profile_sql() -> str:
-    parts = []
-    for f in EXPORT_FIELDS:
-        parts.append(
-            f"SELECT '{f}' AS column_name, count(*) AS total_values, count(*) FILTER (WHERE {f} IS NULL) AS null_values, "
-            f"count(*) FILTER (WHERE trim({f}, ' ') = '') AS blank_values, "
-            f"count(*) FILTER (WHERE trim({f}, ' ') <> '' AND trim({f}, ' ') <> {f}) AS padded_values, "
-            f"count(DISTINCT CASE WHEN trim({f}, ' ') <> '' THEN trim({f}, ' ') END) AS distinct_values FROM sale_extract"
-        )
-    return "\nUNION ALL\n".join(parts) + "\n"
-
-
-PROFILE_EXTRACT_COLUMNS_SQL = _profile_sql()
-
-
 def relanded_records(records: DataFrame) -> DataFrame:
     """Records held more than once, and whether all copies are identical.
 
@@ -101,17 +82,6 @@ def late_sales(raw: DataFrame, deliveries: DataFrame, max_lag_days: int = 7) ->
     )
 
 
-def late_sales_sql(max_lag_days: int = 7) -> str:
-    return S + f"""
-, d AS (SELECT file_name, CAST(min(delivered_at) AS DATE) AS delivered_on FROM extract_files GROUP BY file_name),
-j AS (SELECT m.raw_id, m.file_name, m.record_no, m.sale_date, d.delivered_on,
-             CAST(date_diff('day', m.sale_date, d.delivered_on) AS INTEGER) AS lag_days
-      FROM stg m JOIN d ON d.file_name = m.file_name WHERE m.sale_date IS NOT NULL)
-SELECT *, CASE WHEN lag_days > {max_lag_days} THEN 'late' ELSE 'future' END AS kind
-FROM j WHERE lag_days > {max_lag_days} OR lag_days < 0
-"""
-
-
 def total_price_mismatches(raw: DataFrame) -> DataFrame:
     """Sales whose total differs from unit price times quantity (computed exactly)."""
     staged = stage(raw, fields=("product_price", "sale_quantity", "sale_total_price"))
@@ -125,14 +95,6 @@ def total_price_mismatches(raw: DataFrame) -> DataFrame:
     )
 
 
-TOTAL_PRICE_MISMATCHES_SQL = S + """
-SELECT raw_id, CAST(product_price * sale_quantity AS DECIMAL(21,2)) AS expected_total, sale_total_price,
-       CAST(sale_total_price - product_price * sale_quantity AS DECIMAL(22,2)) AS difference
-FROM stg WHERE product_price IS NOT NULL AND sale_quantity IS NOT NULL AND sale_total_price IS NOT NULL
-  AND sale_total_price <> product_price * sale_quantity
-"""
-
-
 def product_price_history(raw: DataFrame) -> DataFrame:
     """Each product name's unit prices with their sales and first and last sale."""
     staged = stage(raw, fields=("product_name", "product_price", "sale_date"))
@@ -146,14 +108,6 @@ def product_price_history(raw: DataFrame) -> DataFrame:
     return per_price.withColumn("price_rank", F.dense_rank().over(w).cast("int"))
 
 
-PRODUCT_PRICE_HISTORY_SQL = S + """
-, g AS (SELECT product_name, product_price AS unit_price, count(*) AS sales_count, min(sale_date) AS first_sale,
-               max(sale_date) AS last_sale
-        FROM stg WHERE product_name IS NOT NULL AND product_price IS NOT NULL GROUP BY 1, 2)
-SELECT *, CAST(dense_rank() OVER (PARTITION BY product_name ORDER BY unit_price) AS INTEGER) AS price_rank FROM g
-"""
-
-
 def role_emails(staged: DataFrame) -> DataFrame:
     """Distinct (role, email) pairs of the four entity roles, in one scan."""
     structs = [F.struct(F.lit(role).alias("role"), F.col(spec.email).alias("email")) for role, spec in ENTITIES.items()]
@@ -168,19 +122,6 @@ def case_variant_emails(raw: DataFrame) -> DataFrame:
     return emails.join(variants, ["role", "folded_email"]).select("role", "email", "folded_email", "variants")
 
 
-CASE_VARIANT_EMAILS_SQL = S + """
-, e AS (
-    SELECT DISTINCT 'customer' AS role, customer_email AS email FROM stg WHERE customer_email IS NOT NULL
-    UNION SELECT DISTINCT 'seller', seller_email FROM stg WHERE seller_email IS NOT NULL
-    UNION SELECT DISTINCT 'store', store_email FROM stg WHERE store_email IS NOT NULL
-    UNION SELECT DISTINCT 'supplier', supplier_email FROM stg WHERE supplier_email IS NOT NULL
-),
-f AS (SELECT role, email, lower(email) AS folded_email FROM e),
-v AS (SELECT role, folded_email, count(*) AS variants FROM f GROUP BY 1, 2 HAVING count(*) > 1)
-SELECT f.role, f.email, f.folded_email, v.variants FROM f JOIN v USING (role, folded_email)
-"""
-
-
 def customer_identity_groups(raw: DataFrame) -> DataFrame:
     """Customer emails that probably belong to one person, as connected groups.
 
@@ -216,11 +157,6 @@ def approx_distinct_customers_by_country(raw: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = S + """
-SELECT customer_country, CAST(count(DISTINCT customer_email) AS DOUBLE) AS customers_est FROM stg GROUP BY 1
-"""
-
-
 def approx_top_products(raw: DataFrame, top: int = 20, k: int = 2000) -> DataFrame:
     """Best-selling product names by units from a mergeable heavy-hitters summary."""
     staged = stage(raw, fields=("product_name", "sale_quantity"))

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from dimforge.model import TABLE_NAMES
 from dimforge.operators.keys import count_before
-from dimforge.plans.warehouse_sql import WAREHOUSE_CTES_SQL
-
-W = WAREHOUSE_CTES_SQL
 
 
 def _revenue(col: str = "sale_total_price") -> F.Column:
@@ -49,20 +46,6 @@ def revenue_by_pet_category(t: dict) -> DataFrame:
     ).orderBy("position")
 
 
-REVENUE_BY_PET_CATEGORY_SQL = W + """
-, g AS (
-    SELECT pc.pet_category, count(*) AS sales_count,
-           CAST(round(sum(f.sale_total_price), 2) AS DECIMAL(23,2)) AS revenue
-    FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-    JOIN dim_product_category pc ON pc.category_id = p.category_id
-    GROUP BY pc.pet_category
-)
-SELECT pet_category, sales_count, revenue,
-       CAST(row_number() OVER (ORDER BY revenue DESC NULLS FIRST, pet_category ASC NULLS LAST) AS INTEGER) AS position
-FROM g ORDER BY position
-"""
-
-
 def table_row_counts(t: dict) -> DataFrame:
     """Row counts of the raw table and the nine warehouse tables, in model order."""
     frames = [
@@ -81,9 +64,6 @@ def sales_count(t: dict) -> DataFrame:
     return t["fact_sale"].agg(F.count(F.lit(1)).alias("sales_count"))
 
 
-SALES_COUNT_SQL = W + "\nSELECT count(*) AS sales_count FROM fact_sale\n"
-
-
 # --- revenue cuts -------------------------------------------------------------
 
 def revenue_by_category(t: dict) -> DataFrame:
@@ -94,15 +74,6 @@ def revenue_by_category(t: dict) -> DataFrame:
     )
 
 
-REVENUE_BY_CATEGORY_SQL = W + """
-SELECT pc.category_name, pc.pet_category, count(*) AS sales_count,
-       CAST(sum(f.sale_quantity) AS BIGINT) AS units, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-GROUP BY pc.category_name, pc.pet_category
-"""
-
-
 def revenue_by_customer_age_band(t: dict) -> DataFrame:
     customers = t["dim_customer"].select("customer_id", "age")
     joined = t["fact_sale"].join(customers, "customer_id")
@@ -114,14 +85,6 @@ def revenue_by_customer_age_band(t: dict) -> DataFrame:
     )
 
 
-REVENUE_BY_CUSTOMER_AGE_BAND_SQL = W + """
-SELECT CAST(floor(c.age / 10) * 10 AS INTEGER) AS age_band, count(DISTINCT f.customer_id) AS customers,
-       count(*) AS sales_count, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-GROUP BY 1
-"""
-
-
 def revenue_by_customer_country(t: dict) -> DataFrame:
     customers = t["dim_customer"].select("customer_id", "location_id")
     places = t["dim_location"].filter(F.col("location_role") == "customer").select("location_id", "country")
@@ -133,15 +96,6 @@ def revenue_by_customer_country(t: dict) -> DataFrame:
     )
 
 
-REVENUE_BY_CUSTOMER_COUNTRY_SQL = W + """
-SELECT l.country, count(DISTINCT f.customer_id) AS customers, count(*) AS sales_count,
-       CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-LEFT JOIN dim_location l ON l.location_id = c.location_id AND l.location_role = 'customer'
-GROUP BY l.country
-"""
-
-
 def revenue_by_store_location(t: dict) -> DataFrame:
     stores = t["dim_store"].select("store_id", "location_id")
     places = t["dim_location"].filter(F.col("location_role") == "store").select(
@@ -155,15 +109,6 @@ def revenue_by_store_location(t: dict) -> DataFrame:
     )
 
 
-REVENUE_BY_STORE_LOCATION_SQL = W + """
-SELECT l.country, l.city, l.state, count(DISTINCT f.store_id) AS stores, count(*) AS sales_count,
-       CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_store s ON s.store_id = f.store_id
-LEFT JOIN dim_location l ON l.location_id = s.location_id AND l.location_role = 'store'
-GROUP BY l.country, l.city, l.state
-"""
-
-
 def revenue_by_supplier(t: dict) -> DataFrame:
     suppliers = t["dim_supplier"].select("supplier_id", "email", "supplier_name")
     per_key = t["fact_sale"].groupBy("supplier_id").agg(
@@ -177,14 +122,6 @@ def revenue_by_supplier(t: dict) -> DataFrame:
     )
 
 
-REVENUE_BY_SUPPLIER_SQL = W + """
-SELECT s.email, s.supplier_name, count(*) AS sales_count, CAST(sum(f.sale_quantity) AS BIGINT) AS units,
-       count(DISTINCT f.product_id) AS products, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_supplier s ON s.supplier_id = f.supplier_id
-GROUP BY s.email, s.supplier_name
-"""
-
-
 def supplier_to_store_country_flows(t: dict) -> DataFrame:
     loc = t["dim_location"]
     sup_place = t["dim_supplier"].join(
@@ -207,18 +144,6 @@ def supplier_to_store_country_flows(t: dict) -> DataFrame:
     )
 
 
-SUPPLIER_TO_STORE_COUNTRY_FLOWS_SQL = W + """
-SELECT sl.country AS supplier_country, tl.country AS store_country, count(*) AS sales_count,
-       CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f
-JOIN dim_supplier su ON su.supplier_id = f.supplier_id
-JOIN dim_store st ON st.store_id = f.store_id
-LEFT JOIN dim_location sl ON sl.location_id = su.location_id AND sl.location_role = 'supplier'
-LEFT JOIN dim_location tl ON tl.location_id = st.location_id AND tl.location_role = 'store'
-GROUP BY 1, 2
-"""
-
-
 def pet_type_vs_pet_category(t: dict) -> DataFrame:
     customers = t["dim_customer"].select("customer_id", "pet_id")
     pets = t["dim_pet"].select("pet_id", "pet_type")
@@ -226,16 +151,6 @@ def pet_type_vs_pet_category(t: dict) -> DataFrame:
     return joined.groupBy("pet_type", "pet_category").agg(F.count(F.lit(1)).alias("sales_count"), _revenue())
 
 
-PET_TYPE_VS_PET_CATEGORY_SQL = W + """
-SELECT pt.pet_type, pc.pet_category, count(*) AS sales_count, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-JOIN dim_customer c ON c.customer_id = f.customer_id
-LEFT JOIN dim_pet pt ON pt.pet_id = c.pet_id
-GROUP BY 1, 2
-"""
-
-
 def monthly_revenue_by_pet_category(t: dict) -> DataFrame:
     month = F.trunc("sale_date", "month").alias("month")
     return facts_by_category(t).groupBy(month, "pet_category").agg(
@@ -243,15 +158,6 @@ def monthly_revenue_by_pet_category(t: dict) -> DataFrame:
     )
 
 
-MONTHLY_REVENUE_BY_PET_CATEGORY_SQL = W + """
-SELECT CAST(date_trunc('month', f.sale_date) AS DATE) AS month, pc.pet_category, count(*) AS sales_count,
-       CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-GROUP BY 1, 2
-"""
-
-
 def revenue_rollup_by_category(t: dict) -> DataFrame:
     """Pair rows, pet-category subtotals and a grand total, told apart by ``level``."""
     rolled = facts_by_category(t).rollup("pet_category", "category_name").agg(
@@ -263,22 +169,6 @@ def revenue_rollup_by_category(t: dict) -> DataFrame:
     return rolled.select(level.alias("level"), "category_name", "pet_category", "sales_count", "revenue")
 
 
-REVENUE_ROLLUP_BY_CATEGORY_SQL = W + """
-, j AS (
-    SELECT pc.category_name, pc.pet_category, f.sale_total_price
-    FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-    JOIN dim_product_category pc ON pc.category_id = p.category_id
-)
-SELECT 'pair' AS level, category_name, pet_category, count(*) AS sales_count,
-       CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue FROM j GROUP BY category_name, pet_category
-UNION ALL
-SELECT 'pet_category', NULL, pet_category, count(*), CAST(sum(sale_total_price) AS DECIMAL(22,2))
-FROM j GROUP BY pet_category
-UNION ALL
-SELECT 'total', NULL, NULL, count(*), CAST(sum(sale_total_price) AS DECIMAL(22,2)) FROM j
-"""
-
-
 def yearly_pet_category_growth(t: dict) -> DataFrame:
     yearly = (
         facts_by_category(t).filter(F.col("sale_date").isNotNull())
@@ -300,21 +190,6 @@ def yearly_pet_category_growth(t: dict) -> DataFrame:
     )
 
 
-YEARLY_PET_CATEGORY_GROWTH_SQL = W + """
-, y AS (
-    SELECT CAST(year(f.sale_date) AS INTEGER) AS year, pc.pet_category,
-           CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-    JOIN dim_product_category pc ON pc.category_id = p.category_id
-    WHERE f.sale_date IS NOT NULL GROUP BY 1, 2
-)
-SELECT a.year, a.pet_category, a.revenue, b.revenue AS prev_revenue,
-       CASE WHEN a.revenue IS NOT NULL AND b.revenue IS NOT NULL AND b.revenue <> 0
-            THEN CAST((a.revenue - b.revenue) AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS growth
-FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.pet_category IS NOT DISTINCT FROM a.pet_category
-"""
-
-
 # --- customers ----------------------------------------------------------------
 
 def customers_by_pet(t: dict) -> DataFrame:
@@ -327,15 +202,6 @@ def customers_by_pet(t: dict) -> DataFrame:
     return per_pet.join(pets, "pet_id", "left").select("pet_type", "pet_breed", "customers", "buyers")
 
 
-CUSTOMERS_BY_PET_SQL = W + """
-, b AS (SELECT DISTINCT customer_id FROM fact_sale)
-SELECT p.pet_type, p.pet_breed, count(*) AS customers, count(b.customer_id) AS buyers
-FROM dim_customer c LEFT JOIN b ON b.customer_id = c.customer_id
-LEFT JOIN dim_pet p ON p.pet_id = c.pet_id
-GROUP BY c.pet_id, p.pet_type, p.pet_breed
-"""
-
-
 def customer_lifetime_value(t: dict) -> DataFrame:
     per_key = t["fact_sale"].groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales_count"),
@@ -350,16 +216,6 @@ def customer_lifetime_value(t: dict) -> DataFrame:
     )
 
 
-CUSTOMER_LIFETIME_VALUE_SQL = W + """
-SELECT c.email, count(*) AS sales_count, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue,
-       CASE WHEN count(f.sale_total_price) > 0
-            THEN CAST(sum(f.sale_total_price) AS DOUBLE) / count(f.sale_total_price) END AS avg_sale,
-       min(f.sale_date) AS first_sale, max(f.sale_date) AS last_sale
-FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-GROUP BY c.email
-"""
-
-
 def customer_rfm_scores(t: dict) -> DataFrame:
     """Recency, frequency and monetary quintile scores per buying customer.
 
@@ -400,23 +256,6 @@ def customer_rfm_scores(t: dict) -> DataFrame:
     )
 
 
-CUSTOMER_RFM_SCORES_SQL = W + """
-, latest AS (SELECT max(sale_date) AS d FROM fact_sale),
-k AS (
-    SELECT c.email, max(f.sale_date) AS last_sale, count(*) AS frequency,
-           CAST(sum(coalesce(f.sale_total_price, 0)) AS DECIMAL(22,2)) AS monetary
-    FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id GROUP BY c.email
-),
-r AS (SELECT k.*, CAST(date_diff('day', k.last_sale, latest.d) AS INTEGER) AS recency_days FROM k, latest),
-n AS (SELECT count(*) AS n FROM r)
-SELECT email, last_sale, recency_days, frequency, monetary,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC NULLS FIRST) - 1) / n) AS INTEGER) AS r_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
-       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
-FROM r, n
-"""
-
-
 def repeat_purchase_gaps(t: dict) -> DataFrame:
     days = t["fact_sale"].filter(F.col("sale_date").isNotNull()).select("customer_id", "sale_date").distinct()
     w = Window.partitionBy("customer_id").orderBy("sale_date")
@@ -434,17 +273,6 @@ def repeat_purchase_gaps(t: dict) -> DataFrame:
     )
 
 
-REPEAT_PURCHASE_GAPS_SQL = W + """
-, d AS (SELECT DISTINCT c.email, f.sale_date FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-        WHERE f.sale_date IS NOT NULL),
-g AS (SELECT email, sale_date, date_diff('day', lag(sale_date) OVER (PARTITION BY email ORDER BY sale_date), sale_date) AS gap FROM d)
-SELECT email, count(*) AS purchase_days, min(sale_date) AS first_purchase, max(sale_date) AS last_purchase,
-       CAST(date_diff('day', min(sale_date), max(sale_date)) AS DOUBLE) / (count(*) - 1) AS mean_gap_days,
-       CAST(max(gap) AS INTEGER) AS max_gap_days
-FROM g GROUP BY email HAVING count(*) >= 2
-"""
-
-
 def monthly_cohort_retention(t: dict) -> DataFrame:
     months = (
         t["fact_sale"].filter(F.col("sale_date").isNotNull())
@@ -465,20 +293,6 @@ def monthly_cohort_retention(t: dict) -> DataFrame:
     )
 
 
-MONTHLY_COHORT_RETENTION_SQL = W + """
-, m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM fact_sale
-        WHERE sale_date IS NOT NULL),
-c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
-s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
-a AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
-             count(*) AS active
-      FROM m JOIN c ON c.customer_id = m.customer_id GROUP BY 1, 2)
-SELECT a.cohort_month, a.month_offset, s.cohort_size, a.active,
-       CAST(a.active AS DOUBLE) / s.cohort_size AS retention
-FROM a JOIN s ON s.cohort_month = a.cohort_month
-"""
-
-
 def customer_purchase_history(t: dict, email: str) -> DataFrame:
     """Every fact of one customer, found by exact email (outer spaces of the argument removed)."""
     wanted = email.strip(" ")
@@ -493,30 +307,6 @@ def customer_purchase_history(t: dict, email: str) -> DataFrame:
     )
 
 
-def customer_purchase_history_sql(email: str) -> str:
-    wanted = email.strip(" ").replace("'", "''")
-    return W + f"""
-SELECT f.sale_id, f.sale_date, p.product_name, pc.pet_category, f.sale_quantity, f.unit_price, f.sale_total_price
-FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-WHERE c.email = '{wanted}'
-"""
-
-
-CUSTOMER_PURCHASE_HISTORY_DEFAULT_SQL = W + """
-, top AS (
-    SELECT c.email FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-    GROUP BY c.email ORDER BY count(*) DESC, c.email LIMIT 1
-)
-SELECT f.sale_id, f.sale_date, p.product_name, pc.pet_category, f.sale_quantity, f.unit_price, f.sale_total_price
-FROM fact_sale f JOIN dim_customer c ON c.customer_id = f.customer_id
-JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-WHERE c.email = (SELECT email FROM top)
-"""
-
-
 # --- sellers and stores -----------------------------------------------------------
 
 def seller_performance(t: dict) -> DataFrame:
@@ -535,17 +325,6 @@ def seller_performance(t: dict) -> DataFrame:
     )
 
 
-SELLER_PERFORMANCE_SQL = W + """
-, k AS (
-    SELECT s.email, count(*) AS sales_count, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue,
-           count(DISTINCT f.store_id) AS stores, count(DISTINCT f.customer_id) AS customers,
-           min(f.sale_date) AS first_sale, max(f.sale_date) AS last_sale
-    FROM fact_sale f JOIN dim_seller s ON s.seller_id = f.seller_id GROUP BY s.email
-)
-SELECT *, CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank FROM k
-"""
-
-
 def rolling_28_day_store_revenue(t: dict) -> DataFrame:
     """Trailing 28-day totals per store on each day it sold.
 
@@ -570,16 +349,6 @@ def rolling_28_day_store_revenue(t: dict) -> DataFrame:
     )
 
 
-ROLLING_28_DAY_STORE_REVENUE_SQL = W + """
-, d AS (SELECT s.email AS store_email, f.sale_date, count(*) AS n, sum(f.sale_total_price) AS r
-        FROM fact_sale f JOIN dim_store s ON s.store_id = f.store_id
-        WHERE f.sale_date IS NOT NULL GROUP BY 1, 2)
-SELECT a.store_email, a.sale_date, CAST(sum(b.n) AS BIGINT) AS sales_28d, CAST(sum(b.r) AS DECIMAL(22,2)) AS revenue_28d
-FROM d a JOIN d b ON b.store_email = a.store_email AND b.sale_date BETWEEN a.sale_date - INTERVAL 27 DAY AND a.sale_date
-GROUP BY 1, 2
-"""
-
-
 def daily_sales_in_range(t: dict, start_date: str, end_date: str) -> DataFrame:
     """Daily totals between two dates (inclusive).
 
@@ -597,15 +366,6 @@ def daily_sales_in_range(t: dict, start_date: str, end_date: str) -> DataFrame:
     )
 
 
-def daily_sales_in_range_sql(start_date: str, end_date: str) -> str:
-    return W + f"""
-SELECT sale_date, count(*) AS sales_count, CAST(sum(sale_quantity) AS BIGINT) AS units,
-       CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue
-FROM fact_sale WHERE sale_date BETWEEN DATE '{start_date}' AND DATE '{end_date}'
-GROUP BY sale_date
-"""
-
-
 # --- products -------------------------------------------------------------------
 
 def product_sales_summary(t: dict) -> DataFrame:
@@ -618,16 +378,6 @@ def product_sales_summary(t: dict) -> DataFrame:
     )
 
 
-PRODUCT_SALES_SUMMARY_SQL = W + """
-SELECT p.product_name, pc.category_name, pc.pet_category, count(*) AS sales_count,
-       CAST(sum(f.sale_quantity) AS BIGINT) AS units, CAST(sum(f.sale_total_price) AS DECIMAL(22,2)) AS revenue,
-       min(f.sale_date) AS first_sale, max(f.sale_date) AS last_sale
-FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-JOIN dim_product_category pc ON pc.category_id = p.category_id
-GROUP BY 1, 2, 3
-"""
-
-
 def top_products_per_pet_category(t: dict, k: int = 10) -> DataFrame:
     """The ``k`` product names with the highest revenue per pet category.
 
@@ -646,17 +396,6 @@ def top_products_per_pet_category(t: dict, k: int = 10) -> DataFrame:
     )
 
 
-TOP_PRODUCTS_PER_PET_CATEGORY_SQL = W + """
-, g AS (
-    SELECT pc.pet_category, p.product_name, CAST(sum(coalesce(f.sale_total_price, 0)) AS DECIMAL(22,2)) AS revenue
-    FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-    JOIN dim_product_category pc ON pc.category_id = p.category_id GROUP BY 1, 2
-),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY pet_category ORDER BY revenue DESC, product_name ASC NULLS LAST) AS INTEGER) AS rank FROM g)
-SELECT pet_category, rank, product_name, revenue FROM r WHERE rank <= 10
-"""
-
-
 def product_rating_by_category(t: dict) -> DataFrame:
     joined = t["dim_product"].join(t["dim_product_category"], "category_id")
     return joined.groupBy("category_name", "pet_category").agg(
@@ -668,15 +407,6 @@ def product_rating_by_category(t: dict) -> DataFrame:
     )
 
 
-PRODUCT_RATING_BY_CATEGORY_SQL = W + """
-SELECT pc.category_name, pc.pet_category, count(*) AS products, count(p.product_rating) AS rated,
-       avg(CAST(p.product_rating AS DOUBLE)) AS avg_rating, min(p.product_rating) AS min_rating,
-       max(p.product_rating) AS max_rating
-FROM dim_product p JOIN dim_product_category pc ON pc.category_id = p.category_id
-GROUP BY 1, 2
-"""
-
-
 def product_variants(t: dict) -> DataFrame:
     return t["dim_product"].groupBy("product_name").agg(
         F.count(F.lit(1)).alias("members"),
@@ -686,13 +416,6 @@ def product_variants(t: dict) -> DataFrame:
     )
 
 
-PRODUCT_VARIANTS_SQL = W + """
-SELECT product_name, count(*) AS members, count(DISTINCT stock_quantity) AS stock_levels,
-       count(DISTINCT category_id) AS categories, count(DISTINCT product_description) AS descriptions
-FROM dim_product GROUP BY product_name
-"""
-
-
 def expired_product_sales(t: dict) -> DataFrame:
     facts = facts_by_category(t).filter(
         F.col("sale_date").isNotNull() & F.col("product_expiry_date").isNotNull()
@@ -704,9 +427,3 @@ def expired_product_sales(t: dict) -> DataFrame:
     )
 
 
-EXPIRED_PRODUCT_SALES_SQL = W + """
-SELECT f.sale_id, f.sale_date, p.product_name, p.product_expiry_date,
-       CAST(date_diff('day', p.product_expiry_date, f.sale_date) AS INTEGER) AS days_past
-FROM fact_sale f JOIN dim_product p ON p.product_id = f.product_id
-WHERE f.sale_date > p.product_expiry_date
-"""

@@ -134,8 +134,14 @@ def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=Non
         need(name)
     get("raw_mock_data")
     staged()
-    # Every value must type, even in columns no table reads (checked once per run).
-    checks = [] if all(run.has_table(n) for n in needed) else [lambda: assert_typable(staged())]
+
+    def check_types() -> None:
+        assert_typable(staged())
+        run.write("_typed", run.read("raw_mock_data").limit(0).select("raw_id"))
+
+    # Every value must type, even in columns no table reads. A run remembers only a passed check,
+    # so tables that were written beside a failed one don't hide it.
+    checks = [] if run.has_table("_typed") else [check_types]
     # Tables of one layer do not depend on each other: submit their jobs together.
     for layer in LAYERS[1:]:
         todo = [n for n in layer if n in needed]
@@ -225,16 +231,15 @@ def load_run(run: Run) -> dict:
 
 
 def published_run(spark: SparkSession, data_dir: str, *, root: str | None = None) -> Run:
-    """The published run built from this folder's extract.
+    """The latest published run of this folder's warehouse.
 
-    Reports read the published run; if none was built from the current
-    extract yet, a refresh builds and publishes it first.
+    Only the first reader builds one. Later changes of the extract show after
+    the next refresh, so a refused refresh leaves the earlier run readable.
     """
     configure(spark)
     root = root or warehouse_root(spark, data_dir)
     store = RunStore(spark, root)
-    fingerprint = extract_fingerprint(spark, data_dir)
-    if store.published_fingerprint() != fingerprint:
+    if store.published_fingerprint() is None:
         refresh_from_folder(spark, data_dir, root=root)
     return store.published_run()
 

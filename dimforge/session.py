@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = _FALLBACK_ROOTS.get(id(sc))
         if root is None:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="dimforge-")
             _FALLBACK_ROOTS[id(sc)] = root
     if sc.getCheckpointDir() is None:
@@ -56,7 +58,6 @@ def configure(spark: SparkSession) -> SparkSession:
 
 # Bytes per partition when a job picks a partition count itself.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 
 
 def _as_int(value) -> int:
@@ -94,4 +95,4 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     size = input_bytes(df)
     if size is None:
         return floor
-    return int(max(floor, min(size // target_bytes + 1, MAX_PARTITIONS)))
+    return int(max(floor, size // target_bytes + 1))
