@@ -207,7 +207,7 @@ def test_neighbours_recall_and_odd_vectors(spark):
     data = rng.standard_normal((3000, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, share=0.1, least_verified=50).collect()
+    found = nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10).collect()
     hits = 0
     for query in range(0, 3000, 100):
         score = data @ data[query]
