@@ -54,7 +54,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], *, max
     counts = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]
     chance = [f"ln((n{i} + 0.5D) / {n + 1}D)" for i, n in enumerate(size)]
     seen = " + ".join(f"n{i}" for i in range(len(domains)))
-    held = known.select("domain", F.explode("feature").alias("feature")).groupBy("feature").agg(*counts)
+    # A plain explode makes Spark test its input in a filter below the join, for all documents.
+    held = known.select("domain", F.explode_outer("feature").alias("feature")).where("feature IS NOT NULL").groupBy("feature").agg(*counts)
     held = held.where(f"{seen} >= {least_documents}")
     telling = f"greatest({', '.join(chance[1:] * 2)}) - {chance[0]} >= ln({least_ratio})"
     rows = held.where(telling).select("feature", *(F.expr(c) for c in chance)).orderBy(F.desc(F.expr(seen)), "feature").limit(max_features).collect()
