@@ -25,11 +25,22 @@ def _texts(ends: np.ndarray, data: np.ndarray) -> pa.Array:
 
 
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` symbols from each position on."""
-    total = np.zeros(len(symbols), np.uint64)
-    for i in range(min(length, len(symbols))):
-        total[: len(symbols) - i] = (total[: len(symbols) - i] * MIX) + symbols[i:]
-    return mixed(total)
+    """Hash of the ``length`` symbols from each position on, put together from runs of 1, 2, 4 and so on."""
+
+    def joined(left: np.ndarray, right: np.ndarray, size: int, factor: int) -> np.ndarray:
+        total = left * np.uint64(factor)
+        total[: max(0, len(total) - size)] += right[size:]
+        return total
+
+    whole, done, run, size, factor = np.zeros(len(symbols), np.uint64), 0, symbols, 1, int(MIX)
+    while done < length:
+        if length & size:
+            whole = joined(whole, run, done, factor)
+            done += size
+        if done < length:
+            run = joined(run, run, size, factor)
+            size, factor = 2 * size, factor * factor % 2**64
+    return mixed(whole)
 
 
 def first_sources(ids: np.ndarray, windows: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
