@@ -15,10 +15,10 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 1024
 SHARES = 16  # the probability is dealt out in sixteenths
 UNIT = 1 << 20
-SLOTS = 2048
+SLOTS = 1024
 HEAD = struct.Struct("<4sIII")
 MAGIC = b"DFT1"
 
