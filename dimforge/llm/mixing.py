@@ -24,16 +24,16 @@ TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 #: Traits that single words don't show, added to a text's words as further features.
 TRAITS = {
     r"\capitals": r"regexp_count(text, '\\p{Lu}') > 0.3 * length(text)",
-    r"\symbols": "length(text) - length(translate(text, '#*$%&<>', '')) > 0.05 * length(text)",
-    r"\cells": "length(text) - length(translate(text, '|', '')) > 0.03 * length(text)",
+    r"\symbols": "regexp_count(text, '[#*$%&<>]') > 0.05 * length(text)",
+    r"\cells": "regexp_count(text, '[|]') > 0.03 * length(text)",
 }
 
 
 def with_features(docs: DataFrame) -> DataFrame:
     """Add ``words`` (lower case, without marks) and ``features``, the names of its traits."""
     text = F.coalesce("text", F.lit(""))
-    plain = F.translate(F.lower(text), "\t\n\x0b\x0c\r.,!?;:#*$%&|<>", " " * 5)
-    docs = docs.withColumn("text", text).withColumn("words", F.array_remove(F.split(plain, " "), ""))
+    plain = F.regexp_replace(F.lower(text), r"[.,!?;:#*$%&|<>]+", "")
+    docs = docs.withColumn("text", text).withColumn("words", F.array_remove(F.split(plain, r"[\t-\r ]"), ""))
     traits = [F.when(F.expr(condition), F.lit(name)) for name, condition in TRAITS.items()]
     return docs.withColumn("features", F.array_compact(F.array(*traits)))
 
