@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
 from dimforge.operators.keys import max_key
-from dimforge.plans import analytics, audit, incremental, merge, pending, quality, reports
+from dimforge.plans import analytics, audit, incremental, merge, pending, quality, receipts, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
@@ -312,6 +312,13 @@ def relanded_records(spark, data_dir):
     return quality.relanded_records(_extract(spark, data_dir))
 
 
+def rebuild_receipts(spark, data_dir):
+    """The receipts that the sale records came from; fails on any untypable value."""
+    staged = stage(_extract(spark, data_dir), keep=("file_name", "record_no"))
+    assert_typable(staged)
+    return receipts.rebuild_receipts(staged.select("file_name", "record_no", *receipts.SHARED, "sale_quantity", "sale_total_price"))
+
+
 def late_sales(spark, data_dir, max_lag_days: int = 7):
     return quality.late_sales(_raw(spark, data_dir), read_table(spark, data_dir, DELIVERIES), max_lag_days)
 
@@ -453,7 +460,9 @@ def pet_category_classifier(spark, data_dir):
 
 
 def weekly_demand_forecast(spark, data_dir):
-    return analytics.weekly_demand_forecast(_published(spark, data_dir))
+    tables = _published(spark, data_dir)
+    as_of = analytics.last_delivery_day(tables, read_table(spark, data_dir, DELIVERIES))
+    return analytics.weekly_demand_forecast(tables, as_of=as_of)
 
 
 def run_etl_end_to_end(spark, data_dir):

@@ -1,6 +1,6 @@
 """Market-basket, segmentation, classification and forecasting jobs.
 
-All of them run on Spark's own distributed algorithms (FP-Growth, k-means,
+They run on Spark's aggregates and its own distributed algorithms (k-means,
 logistic regression over hashed term frequencies) or, for the per-series
 forecast, on a grouped pandas function whose groups are bounded by the
 calendar span of one category pair's history.
@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +19,35 @@ from pyspark.sql import functions as F
 from dimforge.plans.reports import facts_by_category
 
 
-def baskets(tables: dict) -> DataFrame:
-    """One row per (customer, sale day) with the distinct product names bought."""
-    facts = facts_by_category(tables).filter(F.col("sale_date").isNotNull())
-    return facts.groupBy("customer_id", "sale_date").agg(F.collect_set("product_name").alias("items"))
+def basket_items(tables: dict) -> DataFrame:
+    """The distinct product names that each customer bought on each sale day."""
+    facts = facts_by_category(tables).filter(F.col("sale_date").isNotNull() & F.col("product_name").isNotNull())
+    return facts.select("customer_id", "sale_date", "product_name").distinct()
 
 
 def frequent_product_pairs(tables: dict, min_baskets: int = 3) -> DataFrame:
     """Product-name pairs bought together in at least ``min_baskets`` baskets.
 
-    FP-Growth mines the frequent item sets from a compressed prefix tree per
-    item shard instead of listing every pair of every basket.
+    A pair is never more frequent than its rarer name, so rare names leave
+    before pairs are formed. What is left of a basket is one customer's
+    shopping on one day; its pairs are summed before the shuffle.
     """
-    b = baskets(tables).select("items").checkpoint(eager=True)
-    n = b.count()
-    if n == 0:
-        return b.sparkSession.createDataFrame([], "product_a string, product_b string, baskets bigint")
-    support = max(min_baskets - 0.5, 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(b)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_baskets))
-    return pairs.select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("baskets")
-    )
+    items = basket_items(tables).checkpoint(eager=True)
+    frequent = items.groupBy("product_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_baskets)
+    baskets = items.join(frequent.select("product_name"), "product_name").groupBy("customer_id", "sale_date")
+    names = baskets.agg(F.collect_list("product_name").alias("names")).filter(F.size("names") > 1)
+    first = names.select("names", F.explode("names").alias("product_a"))
+    pairs = first.select("product_a", F.explode(F.expr("filter(names, name -> name > product_a)")).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_baskets)
 
 
 def customer_features(tables: dict) -> DataFrame:
-    """Recency, frequency, monetary value and pet-category mix per buying customer."""
+    """Recency, frequency, monetary value and pet-category mix per buying customer.
+
+    Customers without any dated sale count as the least recent buyers.
+    """
     facts = facts_by_category(tables)
-    latest = facts.agg(F.max("sale_date")).first()[0]
+    earliest, latest = facts.agg(F.min("sale_date"), F.max("sale_date")).first()
     base = facts.groupBy("customer_id").agg(
         F.datediff(F.lit(latest).cast("date"), F.max("sale_date")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
@@ -69,7 +69,7 @@ def customer_features(tables: dict) -> DataFrame:
     )
     for i in range(len(pets)):
         feats = feats.withColumn(f"share_{i}", F.col(f"share_{i}") / F.col("frequency"))
-    return feats.na.fill({"recency_days": 0})
+    return feats.na.fill({"recency_days": (latest - earliest).days if latest else 0})
 
 
 def customer_segments_kmeans(tables: dict, k: int = 5, seed: int = 7) -> DataFrame:
@@ -168,14 +168,28 @@ def weekly_units(tables: dict) -> DataFrame:
     )
 
 
-def weekly_demand_forecast(tables: dict, horizon: int = 4, alpha: float = 0.3, beta: float = 0.1) -> DataFrame:
+def last_delivery_day(tables: dict, deliveries: DataFrame):
+    """Day on which the newest of the landed files arrived; None if no landed file has a delivery."""
+    landed = tables["raw_mock_data"].select("file_name").distinct()
+    return deliveries.join(landed, "file_name", "left_semi").agg(F.to_date(F.max("delivered_at"))).first()[0]
+
+
+def weekly_demand_forecast(
+    tables: dict, horizon: int = 4, alpha: float = 0.3, beta: float = 0.1, *, as_of=None, settle_days: int = 7
+) -> DataFrame:
     """Next ``horizon`` weeks of units per category pair by Holt's linear smoothing.
 
-    Every series is forecast from the last week with sales in any series;
-    weeks without sales count as zero. Each series is one group of at most one
-    row per calendar week.
+    Sales reach the warehouse up to ``settle_days`` after their date. With
+    ``as_of``, the day of the newest delivery, only weeks that were complete
+    by then count: later ones are still filling up or hold mistyped dates.
+    Every series is forecast from the last counted week with sales in any
+    series; weeks without sales count as zero. Each series is one group of at
+    most one row per calendar week.
     """
-    series = weekly_units(tables).checkpoint(eager=True)
+    series = weekly_units(tables)
+    if as_of is not None:
+        series = series.filter(F.date_add("week_start", 7 + settle_days) <= F.lit(as_of))
+    series = series.checkpoint(eager=True)
     last_week = series.agg(F.max("week_start")).first()[0]
     if last_week is None:
         return series.sparkSession.createDataFrame([], FORECAST_SCHEMA)

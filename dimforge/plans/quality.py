@@ -41,11 +41,11 @@ def profile_extract_columns(records: DataFrame) -> DataFrame:
 def relanded_records(records: DataFrame) -> DataFrame:
     """Records held more than once, and whether all copies are identical.
 
-    Identical copies collapse in the map-side part of the first aggregation,
-    so even a record landed very many times moves only its distinct versions.
+    Copies are compared by a digest of their fields, so no record text moves.
+    Identical copies collapse in the map-side part of the first aggregation.
     """
-    cols = list(LANDING_KEY) + list(EXPORT_FIELDS)
-    versions = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    digest = F.sha2(F.to_json(F.struct(*EXPORT_FIELDS)), 256).alias("__digest")
+    versions = records.select(*LANDING_KEY, digest).groupBy(*LANDING_KEY, "__digest").agg(F.count(F.lit(1)).alias("__n"))
     per_key = versions.groupBy(*LANDING_KEY).agg(
         F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("__versions")
     )
