@@ -299,6 +299,13 @@ def _extract(spark, data_dir):
     return read_table(spark, data_dir, EXTRACT)
 
 
+def _typable_extract(spark, data_dir):
+    """The landed records for jobs that need no ``raw_id``; fails on any untypable value."""
+    records = _extract(spark, data_dir)
+    assert_typable(stage(records, keep=()))
+    return records
+
+
 def _raw(spark, data_dir):
     """The numbered raw table on its own: these jobs need no dimension or check."""
     return _build_one(spark, data_dir, "raw_mock_data")
@@ -314,9 +321,8 @@ def relanded_records(spark, data_dir):
 
 def rebuild_receipts(spark, data_dir):
     """The receipts that the sale records came from; fails on any untypable value."""
-    staged = stage(_extract(spark, data_dir), keep=("file_name", "record_no"))
-    assert_typable(staged)
-    return receipts.rebuild_receipts(staged.select("file_name", "record_no", *receipts.SHARED, "sale_quantity", "sale_total_price"))
+    fields = (*receipts.SHARED, "sale_quantity", "sale_total_price")
+    return receipts.rebuild_receipts(stage(_typable_extract(spark, data_dir), keep=("file_name", "record_no"), fields=fields))
 
 
 def late_sales(spark, data_dir, max_lag_days: int = 7):
@@ -328,23 +334,23 @@ def total_price_mismatches(spark, data_dir):
 
 
 def product_price_history(spark, data_dir):
-    return quality.product_price_history(_raw(spark, data_dir))
+    return quality.product_price_history(_typable_extract(spark, data_dir))
 
 
 def case_variant_emails(spark, data_dir):
-    return quality.case_variant_emails(_raw(spark, data_dir))
+    return quality.case_variant_emails(_typable_extract(spark, data_dir))
 
 
 def customer_identity_groups(spark, data_dir):
-    return quality.customer_identity_groups(_raw(spark, data_dir))
+    return quality.customer_identity_groups(_typable_extract(spark, data_dir))
 
 
 def approx_distinct_customers_by_country(spark, data_dir):
-    return quality.approx_distinct_customers_by_country(_raw(spark, data_dir))
+    return quality.approx_distinct_customers_by_country(_typable_extract(spark, data_dir))
 
 
 def approx_top_products(spark, data_dir):
-    return quality.approx_top_products(_raw(spark, data_dir))
+    return quality.approx_top_products(_typable_extract(spark, data_dir))
 
 
 def approx_sale_total_quantiles(spark, data_dir):

@@ -97,7 +97,7 @@ def total_price_mismatches(raw: DataFrame) -> DataFrame:
 
 def product_price_history(raw: DataFrame) -> DataFrame:
     """Each product name's unit prices with their sales and first and last sale."""
-    staged = stage(raw, fields=("product_name", "product_price", "sale_date"))
+    staged = stage(raw, keep=(), fields=("product_name", "product_price", "sale_date"))
     per_price = (
         staged.filter(F.col("product_name").isNotNull() & F.col("product_price").isNotNull())
         .groupBy("product_name", F.col("product_price").alias("unit_price"))
@@ -116,7 +116,7 @@ def role_emails(staged: DataFrame) -> DataFrame:
 
 def case_variant_emails(raw: DataFrame) -> DataFrame:
     """Emails of one role that differ only in letter case."""
-    staged = stage(raw, fields=tuple(spec.email for spec in ENTITIES.values()))
+    staged = stage(raw, keep=(), fields=tuple(spec.email for spec in ENTITIES.values()))
     emails = role_emails(staged).withColumn("folded_email", F.lower("email"))
     variants = emails.groupBy("role", "folded_email").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
     return emails.join(variants, ["role", "folded_email"]).select("role", "email", "folded_email", "variants")
@@ -130,6 +130,7 @@ def customer_identity_groups(raw: DataFrame) -> DataFrame:
     """
     staged = stage(
         raw,
+        keep=(),
         fields=("customer_email", "customer_first_name", "customer_last_name", "customer_postal_code"),
     ).filter(F.col("customer_email").isNotNull())
     by_mailbox = staged.select(
@@ -151,7 +152,7 @@ def customer_identity_groups(raw: DataFrame) -> DataFrame:
 
 def approx_distinct_customers_by_country(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customer emails per customer country."""
-    staged = stage(raw, fields=("customer_country", "customer_email"))
+    staged = stage(raw, keep=(), fields=("customer_country", "customer_email"))
     return staged.groupBy("customer_country").agg(
         F.approx_count_distinct("customer_email", rsd).cast("double").alias("customers_est")
     )
@@ -159,7 +160,7 @@ def approx_distinct_customers_by_country(raw: DataFrame, rsd: float = 0.01) -> D
 
 def approx_top_products(raw: DataFrame, top: int = 20, k: int = 2000) -> DataFrame:
     """Best-selling product names by units from a mergeable heavy-hitters summary."""
-    staged = stage(raw, fields=("product_name", "sale_quantity"))
+    staged = stage(raw, keep=(), fields=("product_name", "sale_quantity"))
     est = heavy_hitters(staged, "product_name", "sale_quantity", k=k, top=top)
     return est.select(F.col("item").alias("product_name"), F.col("estimate").alias("units_est"))
 
@@ -183,5 +184,6 @@ def sample_facts_by_pet_category(tables: dict, fraction: float = 0.01, seed: int
     """Each fact kept independently with probability ``fraction`` (Bernoulli, so every stratum gets the same rate)."""
     from dimforge.plans.reports import facts_by_category
 
-    facts = facts_by_category(tables).select("sale_id", "pet_category")
-    return facts.filter(F.rand(seed) < fraction)
+    # Sampling before the joins keeps most facts out of them.
+    sampled = tables["fact_sale"].filter(F.rand(seed) < fraction)
+    return facts_by_category({**tables, "fact_sale": sampled}).select("sale_id", "pet_category")
