@@ -41,15 +41,17 @@ def with_features(docs: DataFrame) -> DataFrame:
 def learn_domains(docs: DataFrame, labels: DataFrame, domains: list[str], *, max_labelled: int = 4000, max_features: int = 300, least_documents: int = 10, least_ratio: float = 6.0) -> tuple[dict[str, list[float]], list[float]]:
     """Learn how much each feature speaks for each domain, from at most ``max_labelled`` labelled documents.
 
-    ``labels`` has doc_id and domain. Returns, by domain, the log-odds of every
+    ``labels`` has doc_id and domain; labels without a document don't count. Returns, by domain, the log-odds of every
     kept feature and the log-likelihood of a document without any of them. Kept
     are features of at least ``least_documents`` sampled documents that are
     ``least_ratio`` times likelier in some further domain than in the first, the
     most frequent first: ordinary words would mostly tell languages apart.
     """
-    sample = labels.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    present = docs.select("doc_id").join(labels.where(F.col("domain").isin(domains)), "doc_id").distinct()
+    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     known = with_features(docs.join(F.broadcast(sample), "doc_id")).select("domain", F.concat("features", F.array_distinct("words")).alias("feature"))
-    totals = {row["domain"]: row["n"] for row in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    known = stored(known, "labelled")
+    totals = {row["domain"]: row["n"] for row in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     size = np.array([totals.get(d, 0) for d in domains], float)
     counts = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]
     chance = [f"ln((n{i} + 0.5D) / {n + 1}D)" for i, n in enumerate(size)]

@@ -229,6 +229,17 @@ def test_mixture_drops_toxic_documents(spark):
     assert sum((copies[i] == 0) == (i % 5 == 0) for i in held_out) >= 95
 
 
+def test_labels_without_documents_do_not_count(spark):
+    rng = random.Random(6)
+    # Invented words; "zzspam" stands for the junk of a poor page.
+    rows = [(i, " ".join(rng.choices(["sun", "tree", "river", "stone"], k=30)) + (" zzspam" if i % 10 == 0 else "")) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0), 0) for i in range(300)] + [(i, 0, 0) for i in range(1000, 6000)], "doc_id long, quality int, toxic int")
+    poor = {r.doc_id: r.posteriors["poor"] for r in mix_to_targets(docs, labels).collect()}
+    assert max(p for i, p in poor.items() if i % 10) < 0.02
+    assert min(p for i, p in poor.items() if i % 10 == 0) > 0.5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
