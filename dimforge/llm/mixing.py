@@ -111,10 +111,10 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
 
     Returns doc_id, n_tokens (words), ``posteriors`` (map of domain to
     probability), rate, and ``copies``: the rate rounded up or down by a hash of
-    doc_id, so that the copies reach the same totals on average. A rate within a
-    tenth of a whole number becomes that number, which leaves documents alone
-    that are to keep about their natural weight. A null or empty
-    text has no tokens. Repeated rows are rated alike. Labels with a null are
+    doc_id, so that the copies reach the same totals on average. Only a rate
+    within a tenth of 1 or a higher whole number becomes that number, which leaves
+    documents alone that are to keep about their natural weight and shifts a total
+    by about a tenth at most. A null or empty text has no tokens. Repeated rows are rated alike. Labels with a null are
     ignored; without any labels every document is rated by the domains' equal
     shares.
     """
@@ -127,6 +127,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     parts = stored(featured.select("doc_id", F.size("words").cast("long").alias("n_tokens"), domain_posteriors(weights, shares).alias("posteriors")), "posteriors")
     rate, _ = fit_rates(parts, [targets[d] for d in domains])
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.when(F.abs(F.col("rate") - F.round("rate")) <= 0.1, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
+    near_whole = (F.round("rate") >= 1) & (F.abs(F.col("rate") - F.round("rate")) <= 0.1)
+    copies = F.when(near_whole, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     rated = parts.withColumn("rate", rate)
     return rated.select("doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "posteriors").alias("posteriors"), "rate", copies.alias("copies"))

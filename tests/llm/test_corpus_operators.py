@@ -240,6 +240,16 @@ def test_labels_without_documents_do_not_count(spark):
     assert min(p for i, p in poor.items() if i % 10 == 0) > 0.5
 
 
+def test_low_rates_keep_their_share(spark):
+    rng = random.Random(8)
+    # Invented words; "zzspam" stands for the junk of a poor page. Poor pages hold as many words as good ones.
+    rows = [(i, " ".join(rng.choices(["sun", "tree", "river", "stone"], k=30)) + (" zzspam" if i % 2 else " cloud")) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(2000)], "doc_id long, quality int, toxic int")
+    copies = {r.doc_id: r.copies for r in mix_to_targets(docs, labels).collect()}
+    assert 0.015 < sum(c for i, c in copies.items() if i % 2) / sum(copies.values()) < 0.045
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
