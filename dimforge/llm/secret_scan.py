@@ -5,17 +5,20 @@ them for secrets, unwraps what they hold in URL or Unicode escapes, base64 and
 compressed data, and adds each unwrapped text as a further layer, until no new
 layer appears. Every layer knows for each of its characters which characters of
 the document it came from, so all findings are spans of the document itself.
+Compressed data is unpacked and searched piece by piece to its end, so its size
+does not matter.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
+import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,15 @@ ORDER = {kind: i for i, kind in enumerate(KINDS)}
 #: Texts without any of these hold neither a secret nor an encoded layer.
 HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{22}"
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
-#: Compressed data unwraps to this many characters at most, which keeps a
-#: decompression bomb from filling the memory of a worker.
-MAX_UNPACKED = 1 << 25
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}={0,2}")
+IN_BASE64 = re.compile(r"[A-Za-z0-9+/_\r\n-]*")
+LINE = re.compile(r"[^\r\n=]+")
+#: How gzip, zlib and bzip2 data start.
+PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
+WORTH = re.compile(HINT)
+#: Bytes unpacked at a time, and the longest unfinished end that is kept for the next piece.
+PIECE, LONGEST_END = 1 << 20, 1 << 22
+IN_CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=.%\\\r\n"
 
 Span = tuple[str, int, int]
 
@@ -87,36 +95,147 @@ def _without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join(pieces) + layer.text[at:], np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _unpack(data: bytes) -> bytes:
-    """Decompress gzip, zlib or bzip2 data; other bytes come back unchanged."""
-    try:
-        if data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
-            return zlib.decompressobj(47).decompress(data, MAX_UNPACKED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_UNPACKED)
-    except (zlib.error, OSError, EOFError):
-        pass
-    return data
+def _decoded(code: str) -> bytes:
+    """Bytes of base64 without line breaks; an incomplete last byte is left out."""
+    code = code.replace("-", "+").replace("_", "/")
+    return base64.b64decode(code + "A" * (-len(code) % 4))[: len(code) * 3 // 4]
 
 
-def _encoded_parts(layer: Layer) -> Iterator[Layer]:
-    """Readable texts held in the layer's base64 runs, compressed or not."""
-    for match in BASE64.finditer(layer.text):
-        code = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(code + "=" * (-len(code) % 4))
-        except binascii.Error:
-            continue
-        plain = _unpack(data)
-        while (more := _unpack(plain)) is not plain and len(more) != len(plain):
-            plain = more
-        try:
-            text = plain.decode()
-        except UnicodeDecodeError:
+def _pieces(data: bytes, start: int) -> Iterator[bytes]:
+    return (data[at : at + PIECE] for at in range(start, len(data), PIECE))
+
+
+def _unpacked(pieces: Iterator[bytes], unread: list[int] | None = None) -> Iterator[bytes]:
+    """Decompress gzip, zlib or bzip2 data, member after member, up to its end or first damage.
+
+    ``unread`` gets the number of bytes taken from ``pieces`` that belong to no member.
+    """
+    rest = next(pieces, b"")
+    while PACKED.match(rest):
+        unpack = bz2.BZ2Decompressor() if rest[:1] == b"B" else zlib.decompressobj(47)
+        while not unpack.eof:
+            try:
+                plain = unpack.decompress(rest, PIECE)
+            except (zlib.error, OSError):
+                return
+            rest = getattr(unpack, "unconsumed_tail", b"")
+            if plain:
+                yield plain
+            elif not rest and not unpack.eof and not (rest := next(pieces, b"")):
+                return
+        rest = unpack.unused_data
+        while len(rest.lstrip(b"\0")) < 10 and (more := next(pieces, b"")):
+            rest = rest.lstrip(b"\0") + more
+        rest = rest.lstrip(b"\0")
+    if unread is not None:
+        unread.append(len(rest))
+
+
+def _long_code(pieces: Iterator[bytes], start: int, shift: int, skip: int) -> Iterator[bytes]:
+    """Decode the base64 from character ``start`` of a text on, without its first ``shift`` characters and ``skip`` bytes."""
+    code = ""
+    for piece in pieces:
+        text, start = piece[start:].decode("latin-1"), max(0, start - len(piece))
+        own = IN_BASE64.match(text).end()
+        code += text[:own].replace("\r", "").replace("\n", "")
+        over = own < len(text)
+        if len(code) < 8 and not over:
             continue
-        if text and sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.95 * len(text):
-            a, b = match.span()
-            yield Layer(text, np.full(len(text), layer.starts[a]), np.full(len(text), layer.ends[b - 1]))
+        code, shift = code[shift:], 0
+        whole = len(code) if over else len(code) // 4 * 4
+        data, code = _decoded(code[:whole]), code[whole:]
+        if data[skip:]:
+            yield data[skip:]
+        skip = max(0, skip - len(data))
+        if over:
+            return
+    if last := _decoded(code[shift:])[skip:]:
+        yield last
+
+
+def _kinds_within(unpacked: Callable[[], Iterator[bytes]], outer: frozenset[bytes] = frozenset()) -> set[str]:
+    """Kinds of secret in unpacked data, which each call of ``unpacked`` reads from its start.
+
+    Each piece is searched together with the unfinished end of the one before.
+    ``outer`` holds how the surrounding data starts: data may unpack to itself.
+    """
+    found: set[str] = set()
+    text, at = "", 0
+    for number, piece in enumerate(unpacked()):
+        if not number and piece not in outer and next(_unpacked(iter([piece])), b""):
+            found |= _kinds_within(lambda: _unpacked(unpacked()), outer | {piece})
+        text += piece.decode("latin-1")
+        found |= {kind for kind, *_ in find_secrets(text)[1]}
+        if len(found) == len(KINDS):
+            break
+        keep = len(text.rstrip(IN_CODE))
+        keep = len(text[:keep].rstrip(" \"':="))
+        keep = len(text[:keep].rstrip(IN_CODE))
+        if len(text) - keep > LONGEST_END:
+            # What is compressed in a code this long is read from the start again instead of kept.
+            for run in BASE64.finditer(text, keep):
+                if run.end() == len(text):
+                    code = run[0].replace("\r", "").replace("\n", "")
+                    for shift in range(1):
+                        data = _decoded(code[shift:])
+                        for start in _packed_starts(data):
+                            place = (at + run.start(), shift, start)
+                            found |= _kinds_within(lambda place=place: _unpacked(_long_code(unpacked(), *place)), outer)
+            keep = len(text) - PIECE // 16
+        text, at = text[keep:], at + keep
+    return found
+
+
+def _packed_starts(data: bytes) -> Iterator[int]:
+    """Where compressed data starts. Two bytes don't prove zlib data, so it must also unpack to something."""
+    return (m.start() for m in PACKED.finditer(data) if m[0][:1] != b"x" or next(_unpacked(iter([data[m.start() : m.start() + 4096]])), b""))
+
+
+def _packed_parts(data: bytes) -> Iterator[tuple[int, int, bool, set[str]]]:
+    """Compressed parts of ``data``: start, end, whether they are undamaged, and the kinds of secret within."""
+    end = 0
+    for start in _packed_starts(data):
+        if start >= end:
+            kinds = _kinds_within(lambda start=start: _unpacked(_pieces(data, start)))
+            file, unread = io.BytesIO(data), []
+            file.seek(start)
+            for _ in _unpacked(iter(partial(file.read, PIECE), b""), unread):
+                pass
+            if unread:
+                end = file.tell() - unread[0]
+            yield start, end if unread else len(data), bool(unread), kinds
+
+
+def _encoded_parts(layer: Layer) -> Iterator[tuple[Layer, list[Span]]]:
+    """What the layer's base64 holds as text, and the secrets in what it holds compressed.
+
+    A character comes from all of the line that encodes it.
+    """
+    for match in BASE64.finditer(layer.text):
+        a, b = match.span()
+        lines = [(a + line.start(), a + line.end()) for line in LINE.finditer(match[0])]
+        code = "".join(layer.text[start:end] for start, end in lines)
+        line = np.repeat(np.arange(len(lines)), [end - start for start, end in lines])
+        first = layer.starts[[start for start, _ in lines]]
+        last = layer.ends[[end - 1 for _, end in lines[:-1]] + [b - 1]]
+        readings = [_decoded(code[shift:]) for shift in range(1)]
+        secrets, packed = [], []
+        for shift, data in enumerate(readings):
+            for start, end, whole, kinds in _packed_parts(data):
+                start, end = shift + start * 4 // 3, shift + (end * 8 - 1) // 6
+                secrets += [(kind, int(first[line[start]]), int(last[line[end]])) for kind in kinds]
+                packed += [(start, end)] * whole
+        for shift, data in enumerate(readings):
+            text = data.decode("latin-1")
+            for start, end in packed:  # compressed bytes are no text
+                start, end = max(0, (start - shift) * 3 // 4), max(0, (end - shift) * 3 // 4 + 1)
+                text = text[:start] + "\0" * len(text[start:end]) + text[end:]
+            if WORTH.search(text):
+                place = np.arange(len(text))
+                yield Layer(text, first[line[shift + place * 4 // 3]], last[line[shift + (place * 8 + 7) // 6]]), secrets
+                secrets = []
+        if secrets:
+            yield Layer("", first[:0], last[:0]), secrets
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -134,7 +253,9 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     seen = {(text, 0)}
     while work:
         layer = work.pop()
-        for inner in filter(None, [_without_escapes(layer), *_encoded_parts(layer)]):
+        plain = _without_escapes(layer)
+        for inner, packed in [(plain, [])] * bool(plain) + list(_encoded_parts(layer)):
+            found.update(packed)
             if not inner.text or (mark := (inner.text, int(inner.starts[0]))) in seen:
                 continue
             seen.add(mark)

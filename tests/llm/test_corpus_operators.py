@@ -126,6 +126,32 @@ def test_secrets_in_nested_layers():
     assert find_secrets(plain)[1] == [("assign", 0, len(plain))]
 
 
+def test_secrets_behind_long_and_joined_archives():
+    import base64
+    import bz2
+    import gzip
+
+    # A made-up credential behind 34 MB of filler, in a second member, and behind text that is cut inside a character.
+    plain = b"password = abcdef123456XYZ"
+    long = b"some filler, " * 2_600_000 + plain
+    for data in (gzip.compress(long), gzip.compress(b"first") + gzip.compress(plain), bz2.compress(b"first") + bz2.compress(plain), gzip.compress(gzip.compress("é".encode() * 999_999 + plain))):
+        text = f"see {base64.b64encode(data).decode()} end"
+        assert find_secrets(text)[1] == [("assign", 4, len(text) - 4)]
+
+
+def test_secrets_in_codes_longer_than_the_kept_end(monkeypatch):
+    import base64
+    import gzip
+
+    monkeypatch.setattr("dimforge.llm.secret_scan.PIECE", 1 << 13)
+    monkeypatch.setattr("dimforge.llm.secret_scan.LONGEST_END", 1 << 15)
+    # A made-up credential at the end of a long archive, which is encoded within another one.
+    noise = np.random.default_rng(1).bytes(30_000).hex(" ").encode()
+    inner = base64.b64encode(gzip.compress(noise + b"; password = abcdef123456XYZ"))
+    text = f"see {base64.b64encode(gzip.compress(inner)).decode()} end"
+    assert find_secrets(text)[1] == [("assign", 4, len(text) - 4)]
+
+
 def test_scan_keeps_rows_and_columns(docs, texts):
     rows = {r.doc_id: r for r in scan_secrets(docs).collect()}
     assert {d: r.redacted for d, r in rows.items()} == dict(texts)
