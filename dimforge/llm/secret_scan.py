@@ -33,9 +33,10 @@ KINDS = {
 }
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
 #: Texts without any of these hold neither a secret nor an encoded layer.
-HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{22}"
+HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|(?:[A-Za-z0-9+/_-](?:\r?\n)?){22}"
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}={0,2}")
+#: Base64 may be wrapped into lines.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:\r?\n)?[A-Za-z0-9+/_-]){21,}+={0,2}")
 IN_BASE64 = re.compile(r"[A-Za-z0-9+/_\r\n-]*")
 LINE = re.compile(r"[^\r\n=]+")
 #: How gzip, zlib and bzip2 data start.
@@ -176,7 +177,7 @@ def _kinds_within(unpacked: Callable[[], Iterator[bytes]], outer: frozenset[byte
             for run in BASE64.finditer(text, keep):
                 if run.end() == len(text):
                     code = run[0].replace("\r", "").replace("\n", "")
-                    for shift in range(1):
+                    for shift in range(4):
                         data = _decoded(code[shift:])
                         for start in _packed_starts(data):
                             place = (at + run.start(), shift, start)
@@ -209,7 +210,8 @@ def _packed_parts(data: bytes) -> Iterator[tuple[int, int, bool, set[str]]]:
 def _encoded_parts(layer: Layer) -> Iterator[tuple[Layer, list[Span]]]:
     """What the layer's base64 holds as text, and the secrets in what it holds compressed.
 
-    A character comes from all of the line that encodes it.
+    Other characters may stand directly before the code, so it may start at any
+    of four places. A character comes from all of the line that encodes it.
     """
     for match in BASE64.finditer(layer.text):
         a, b = match.span()
@@ -218,7 +220,7 @@ def _encoded_parts(layer: Layer) -> Iterator[tuple[Layer, list[Span]]]:
         line = np.repeat(np.arange(len(lines)), [end - start for start, end in lines])
         first = layer.starts[[start for start, _ in lines]]
         last = layer.ends[[end - 1 for _, end in lines[:-1]] + [b - 1]]
-        readings = [_decoded(code[shift:]) for shift in range(1)]
+        readings = [_decoded(code[shift:]) for shift in range(4)]
         secrets, packed = [], []
         for shift, data in enumerate(readings):
             for start, end, whole, kinds in _packed_parts(data):

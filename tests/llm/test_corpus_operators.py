@@ -152,6 +152,23 @@ def test_secrets_in_codes_longer_than_the_kept_end(monkeypatch):
     assert find_secrets(text)[1] == [("assign", 4, len(text) - 4)]
 
 
+def test_secrets_in_wrapped_and_prefixed_base64():
+    import base64
+    import gzip
+
+    # A made-up credential, encoded over several lines or directly behind other characters.
+    plain = b"some words before it, and then password = abcdef123456XYZ; words behind it"
+    for data in (plain, gzip.compress(plain)):
+        code = base64.b64encode(data).decode()
+        for width in (16, 57, 76):
+            wrapped = "\n".join(code[i : i + width] for i in range(0, len(code), width))
+            text = f"start:\n\n{wrapped}\n\nend"
+            clean = redact(text, find_secrets(text)[1])
+            assert "[secret]" in clean and clean.startswith("start:") and clean.endswith("end")
+        for before in ("/data/", "/a/b-c/", "x_", "/"):
+            assert "[secret]" in redact(before + code, find_secrets(before + code)[1])
+
+
 def test_scan_keeps_rows_and_columns(docs, texts):
     rows = {r.doc_id: r for r in scan_secrets(docs).collect()}
     assert {d: r.redacted for d, r in rows.items()} == dict(texts)
