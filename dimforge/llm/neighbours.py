@@ -7,8 +7,9 @@ into the windows of the most lines are candidates, and only they are compared
 exactly. Where too few vectors collide often enough, all windows are widened,
 as if the lines were cut into larger buckets.
 
-Inner products become distances by one more component, which gives all indexed
-vectors the same length.
+Inner products become distances by one more component, which gives all vectors
+of a block the same length; queries are scaled to it. Blocks hold vectors of
+similar length, so this component stays small and directions decide.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 class CollisionIndex:
     """Sorted projections of one block of vectors."""
 
-    def __init__(self, vectors: np.ndarray, longest: float, seed: int) -> None:
+    def __init__(self, vectors: np.ndarray, seed: int) -> None:
         lines = vectors.shape[1] + 1
-        rest = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))
+        squares = (vectors**2).sum(axis=1)
+        self.longest = np.sqrt(squares.max())
+        rest = np.sqrt(np.maximum(0, squares.max() - squares))
         directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines))
         self.lines = np.linalg.qr(directions)[0]
         places = np.column_stack([vectors, rest]) @ self.lines
@@ -40,7 +43,7 @@ class CollisionIndex:
         ``width`` is half the first window in standard deviations.
         """
         lines, total = self.order.shape
-        centre, half = query @ self.lines[:-1], width * self.spread
+        centre, half = query * (self.longest / np.linalg.norm(query)) @ self.lines[:-1], width * self.spread
         while wanted < total:
             # Most vectors lie in the windows, so those outside are counted.
             ends = zip(self.sorted, self.order, centre, strict=True)
@@ -71,16 +74,28 @@ def nearest(
     clean = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable)
     vectors, queries = clean(vectors), clean(queries)
     norm = F.expr("sqrt(aggregate(embedding, 0D, (a, x) -> a + x * x))")
-    sizes = vectors.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest")).orderBy(F.desc("n"), "size").first()
+    # Lengths of one band differ by a quarter at most; vectors of length 1 lie in the middle of theirs.
+    band = F.round(F.least(F.greatest(F.log(norm) / F.log(F.lit(1.25)), F.lit(-1e4)), F.lit(1e4))).cast("int")
+    counts = vectors.groupBy(F.size("embedding").alias("size"), band.alias("band")).agg(F.count("*").alias("n")).collect()
     result = "query_id long, vec_id long, score double"
-    if sizes is None:
+    if not counts:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size, longest = sizes["size"], sizes["longest"]
-    blocks, groups = -(-sizes["n"] // block_rows), max(1, -(-queries.count() // query_rows))
+    totals: dict[int, int] = {}
+    for row in counts:
+        totals[row["size"]] = totals.get(row["size"], 0) + row["n"]
+    size = min(totals, key=lambda s: (-totals[s], s))
+    blocks, of_band = 0, []
+    for row in counts:
+        if row["size"] == size:
+            number = -(-row["n"] // block_rows)
+            of_band += [F.lit(row["band"]), F.struct(F.lit(blocks).alias("first"), F.lit(number).alias("number"))]
+            blocks += number
+    groups = max(1, -(-queries.count() // query_rows))
     deal = lambda number: F.expr(f"pmod(xxhash64(vec_id), {number})")
     every = lambda number: F.explode(F.expr(f"sequence(0L, {number - 1}L)"))
     vectors, queries = (df.where(F.size("embedding") == size) for df in (vectors, queries))
-    left = vectors.withColumn("block", deal(blocks)).withColumn("part", every(groups))
+    own = F.create_map(*of_band)[band]
+    left = vectors.withColumn("block", own["first"] + F.pmod(F.xxhash64("vec_id"), own["number"])).withColumn("part", every(groups))
     right = queries.withColumn("part", deal(groups)).withColumn("block", every(blocks))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +106,7 @@ def nearest(
         rows: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)]]
         if own.num_rows and asked.num_rows:
             (ids, data), (query_ids, points) = matrix(own), matrix(asked)
-            index = CollisionIndex(data, longest, seed)
+            index = CollisionIndex(data, seed)
             for query_id, point in zip(query_ids, points, strict=True):
                 found = index.candidates(point, max(int(share * len(ids)), least_verified) + k + 1)
                 found = found[ids[found] != query_id]

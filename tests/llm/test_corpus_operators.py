@@ -261,6 +261,21 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_beside_very_long_vectors(spark):
+    rng = np.random.default_rng(3)
+    data = rng.standard_normal((30_000, 24))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    data[:3] *= 10
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 500 = 7"), k=10).collect()
+    hits = 0
+    for query in range(7, 30_000, 500):
+        score = data @ data[query]
+        score[query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-score)[:10].tolist()))
+    assert hits >= 0.9 * 600, hits
+
+
 def test_mixture_drops_toxic_documents(spark):
     rng = random.Random(4)
     # Invented words; "grumbag" stands for an insult.
