@@ -1,9 +1,9 @@
-"""Remove passages that an earlier document holds, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document holds, by looking up all their word windows.
 
 The corpus itself is the reference. Its word windows are indexed in blocks by
 content, so a text meets each reference block that can hold a passage of it.
-Every document is then parsed from left to right into factors: the longest runs
-that an earlier document supplies. Windows across the border of two factors are
+Neighbouring windows whose first source is the same document form a factor, which
+may be shorter than the longest match with some document. Windows across the border of two factors are
 looked up like all others, so a passage that different documents supply in
 parts is still found whole. Words of all sufficiently long factors are removed.
 """
