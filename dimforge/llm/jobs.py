@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.divergence import source_divergence
 from dimforge.llm.mixing import mix_to_targets
 from dimforge.llm.neighbours import nearest
 from dimforge.llm.ngram_join import group_similar
@@ -91,3 +92,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files and describe each one as read back."""
     index = write_token_files(_table(spark, data_dir, "documents"), _word_tokenizer())
     return read_token_files(with_starts(index), with_ids=False)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and by which words."""
+    return source_divergence(_table(spark, data_dir, "documents"), min_docs=3, top_terms=200)
