@@ -23,15 +23,20 @@ from dimforge.session import scratch_path
 #: Everything in ASCII but letters parts terms; all characters beyond ASCII belong to them.
 BETWEEN_TERMS = r"[\x00-@\[-`{-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Shares are whole numbers of billionths, so that results are exact.
-WHOLE = 1_000_000_000
 #: The largest vocabulary that CountVectorizer can be asked for.
 ALL_TERMS = 2**31 - 1
 
 
 def _share(count: Column, total: Column) -> Column:
-    """Smoothed share of a term with ``count`` occurrences; ``total`` has one more for each kept term."""
-    return (F.lit(1) + F.call_function("div", F.lit(WHOLE) * (count + 1).cast("decimal(20,0)"), total)).cast("long")
+    """Smoothed share of a term with ``count`` occurrences; ``total`` has one more for each kept term.
+
+    Divides three digits at a time, so that whole numbers of 64 bits are
+    enough for corpora of up to 9 * 10^15 terms.
+    """
+    share, rest = F.lit(0).cast("long"), count + 1
+    for _ in range(3):
+        share, rest = share * 1000 + F.call_function("div", rest * 1000, total), (rest * 1000) % total
+    return share + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -39,24 +44,23 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Occurrences of each kept term in each source: lang, source, term, count."""
+def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The kept terms (place, lang, term), and how often each source has them (source, place, count)."""
     spark = docs.sparkSession
     terms = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), "")
-    tagged = docs.select("source", F.transform(terms, lambda term: F.concat("lang", F.lit(" "), term)).alias("terms"))
+    tagged = stored(docs.select("source", F.transform(terms, lambda term: F.concat("lang", F.lit(" "), term)).alias("terms")), "terms")
     # Rows with an empty term: the fit refuses a table without any term to keep.
     empty = spark.range(min_docs).select(F.array(F.lit(" ")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=ALL_TERMS)
     model = vectorizer.fit(tagged.select("terms").unionByName(empty))
     path = scratch_path(spark, "vocabulary")
     model.save(path)
-    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "tagged"))
+    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "tagged")).where("tagged != ' '")
+    # No term holds a space, but a language may.
+    vocabulary = vocabulary.select("place", F.regexp_replace("tagged", " [^ ]*$", "").alias("lang"), F.substring_index("tagged", " ", -1).alias("term"))
     vector = F.unwrap_udt("vector")
     entries = model.transform(tagged).select("source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
-    sums = entries.groupBy("source", "place").agg(F.sum(F.col("n").cast("long")).alias("count"))
-    return sums.join(vocabulary, "place").select(
-        F.regexp_replace("tagged", " [^ ]*$", "").alias("lang"), "source", F.substring_index("tagged", " ", -1).alias("term"), "count"
-    )
+    return stored(vocabulary, "kept-terms"), stored(entries.groupBy("source", "place").agg(F.sum(F.col("n").cast("long")).alias("count")), "term-counts")
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> DataFrame:
@@ -73,15 +77,20 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     kept terms gives pairs of value 0. An empty table gives no rows.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(_term_counts(docs, min_docs), "term-counts")
-    by_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-    langs = by_lang.groupBy("lang").agg(F.count("term").alias("kept"), F.sum("lang_count").alias("lang_total"))
-    used = counts.groupBy("lang", "source").agg(F.count("term").alias("used"), F.sum("count").alias("total"))
-    groups = docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0)
+    vocabulary, counts = _term_counts(docs, min_docs)
+    counts = counts.join(vocabulary.select("place", "lang"), "place")
+    by_source = counts.groupBy("lang", "source").agg(F.count("place").alias("used"), F.sum("count").alias("total"))
+    by_lang = vocabulary.groupBy("lang").agg(F.count("place").alias("kept")).join(by_source.groupBy("lang").agg(F.sum("total").alias("lang_total")), "lang")
+    groups = docs.select("lang", "source").distinct().join(by_source, ["lang", "source"], "left").join(by_lang, "lang", "left").fillna(0)
     # ``absent`` is the share of a term that the source lacks; a language without kept terms needs none.
     size = F.greatest(F.col("total") + F.col("kept"), F.lit(1))
-    groups = stored(groups.select("lang", "source", "kept", "used", "lang_total", size.alias("size"), _share(F.lit(0), size).alias("absent")), "sources")
-    shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("count"), F.col("size")))
+    groups = stored(groups.select("*", size.alias("size"), _share(F.lit(0), size).alias("absent")), "sources")
+    lang_counts = counts.groupBy("place").agg(F.sum("count").alias("lang_count"))
+    shares = counts.join(lang_counts, "place").join(groups, ["lang", "source"]).select(
+        "lang", "source", "place", "absent", _share(F.col("count"), F.col("size")).alias("share"),
+        _share(F.col("lang_count"), F.col("lang_total") + F.col("kept")).alias("typical"),
+    )
+    shares = stored(shares, "term-shares")
 
     a, b = groups.alias("a"), groups.alias("b")
     other = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))
@@ -89,12 +98,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     # Every term as if neither source had it, less those that one has ...
     neither = a.join(b, other).select(*pair, ((F.col("a.kept") - F.col("a.used") - F.col("b.used")) * _distance(F.col("a.absent"), F.col("b.absent"))).alias("value"))
     # ... which enter by the number of terms with the same share ...
-    equal = shares.groupBy("lang", "source", "share").agg(F.count("term").alias("terms"))
+    equal = shares.groupBy("lang", "source", "share").agg(F.count("place").alias("terms"))
     first = equal.alias("a").join(b, other).select(*pair, (F.col("terms") * _distance(F.col("a.share"), F.col("b.absent"))).alias("value"))
     second = a.join(equal.alias("b"), other).select(*pair, (F.col("terms") * _distance(F.col("a.absent"), F.col("b.share"))).alias("value"))
     # ... and terms of both sources, with what the steps above took for them.
-    narrow = shares.select("lang", "source", "term", "share", "absent")
-    both = narrow.alias("a").join(narrow.alias("b"), other & (F.col("a.term") == F.col("b.term"))).select(
+    both = shares.alias("a").join(shares.alias("b"), (F.col("a.place") == F.col("b.place")) & (F.col("a.source") != F.col("b.source"))).select(
         *pair,
         (
             _distance(F.col("a.share"), F.col("b.share")) - _distance(F.col("a.share"), F.col("b.absent"))
@@ -103,9 +111,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     )
     pairs = neither.unionByName(first).unionByName(second).unionByName(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    typical = _share(F.col("lang_count"), F.col("lang_total") + F.col("kept"))
-    terms = shares.join(by_lang, ["lang", "term"]).withColumn("typical", typical).where("share > typical")
-    terms = terms.select("lang", "source", F.col("term").alias("item"), _distance(F.col("share"), F.col("typical")).alias("value"))
+    terms = shares.where("share > typical").join(vocabulary.select("place", F.col("term").alias("item")), "place")
+    terms = terms.select("lang", "source", "item", _distance(F.col("share"), F.col("typical")).alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [
