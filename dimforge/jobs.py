@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
 from dimforge.operators.keys import max_key
-from dimforge.plans import analytics, audit, incremental, merge, pending, quality, receipts, reports
+from dimforge.plans import analytics, audit, incremental, merge, nightly, pending, quality, receipts, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
@@ -292,6 +292,30 @@ def apply_removal_requests(spark, data_dir):
     return audit.apply_removals(spark, tables, base, requests, root, fingerprint)
 
 
+def daily_warehouse(spark, data_dir) -> str:
+    """Root of the warehouse that nightly updates keep up to date.
+
+    It lies apart from the one that ``refresh_warehouse`` rebuilds from the
+    landed extract alone. To run any report on it, pass its tables:
+    ``reports.revenue_by_supplier(published_tables(spark, data_dir, root=daily_warehouse(spark, data_dir)))``.
+    """
+    return warehouse_root(spark, data_dir) + "/daily"
+
+
+def run_nightly_update(spark, data_dir, root: str | None = None):
+    """Merge new deliveries, apply removal requests, publish both at once; the flagship report on the outcome.
+
+    ``root`` names the warehouse to update (default: ``daily_warehouse``). Its
+    first update starts from a refresh.
+    """
+    root = root or daily_warehouse(spark, data_dir)
+    published_run(spark, data_dir, root=root)
+    parsed = pending.parsed_pending(_pending(spark, data_dir))
+    fingerprint = input_fingerprint(spark, [table_path(data_dir, name) for name in (PENDING_CSV, REMOVALS)])
+    run = nightly.nightly_update(spark, RunStore(spark, root), parsed, read_table(spark, data_dir, REMOVALS), fingerprint)
+    return reports.revenue_by_pet_category(load_run(run))
+
+
 # --- data quality -------------------------------------------------------------------------
 
 def _extract(spark, data_dir):

@@ -7,6 +7,10 @@ Layout below a warehouse root::
     runs/<run_id>/_CHECKED        written after every integrity rule passed
     runs/<run_id>/_PUBLISHED      renamed into place when the run is published
 
+A table need not lie in its run's own folder: ``_<table>.link`` then lists the
+folders of earlier runs that hold its files, with the files that no longer
+count. Merges and removals so write only what they change.
+
 Run ids start with a zero-padded clock reading, so the published run is the
 greatest id carrying ``_PUBLISHED``. The marker appears by one rename, so
 readers never see a half-written or unchecked run. A run that
@@ -20,8 +24,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Storage:
@@ -73,6 +80,28 @@ class Storage:
         if not self._fs(p).rename(self._path(tmp), self._path(p)):
             raise OSError(f"could not create {p}")
 
+    def files_below(self, p: str) -> dict[str, int]:
+        """Size of each file below ``p``, by its full path as Spark reports it."""
+        found = {}
+        listed = self._fs(p).listFiles(self._path(p), True)
+        while listed.hasNext():
+            status = listed.next()
+            uri = status.getPath().toUri()
+            host = f"//{uri.getAuthority()}" if uri.getAuthority() else ""
+            found[f"{uri.getScheme()}:{host}{uri.getRawPath()}"] = status.getLen()
+        return found
+
+    def delete(self, p: str) -> None:
+        """Delete one file or empty folder; callers make sure that this process made it."""
+        self._fs(p).delete(self._jvm.org.apache.hadoop.fs.Path(self._jvm.java.net.URI(p)), False)
+
+    def delete_empty(self, p: str) -> None:
+        """Delete the folder ``p`` and those in it, as far as they hold no files."""
+        for name in self.list_dirs(p):
+            self.delete_empty(f"{p}/{name}")
+        if self.exists(p) and not self._fs(p).listStatus(self._path(p)):
+            self._fs(p).delete(self._path(p), False)
+
     def list_files(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -87,6 +116,20 @@ class Storage:
 # A merged table is read as the union of its parts; past this many it is rewritten whole.
 MAX_PARTS = 16
 
+# Column that names the file of a row while rows are removed.
+FILE = "__file"
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder with files of a table, less those whose rows were written anew elsewhere."""
+
+    path: str
+    without: tuple[str, ...] = ()
+
+    def line(self) -> str:
+        return "\t".join([self.path, *self.without])
+
 
 class Run:
     """One warehouse run folder."""
@@ -107,24 +150,37 @@ class Run:
             self._link_path(name)
         )
 
-    def locations(self, name: str) -> list[str]:
-        """Folders holding the table's files: its own, or earlier runs' for shared parts."""
+    def parts(self, name: str) -> list[Part]:
+        """Where the table's files lie: the run's own folder, or parts shared with earlier runs."""
         linked = self.store.fs.read_text(self._link_path(name))
-        if linked:
-            return [line for line in linked.splitlines() if line.strip()]
-        return [self.table_path(name)]
-
-    def read(self, name: str) -> DataFrame:
-        """The table, as the union of its parts (each part is a complete Parquet table)."""
-        parts = [self.store.spark.read.parquet(p) for p in self.locations(name)]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        lines = [line.split("\t") for line in (linked or "").splitlines() if line.strip()]
+        return [Part(path, tuple(without)) for path, *without in lines] or [Part(self.table_path(name))]
+
+    def _link(self, name: str, parts: list[Part]) -> None:
+        self.store.fs.create_atomically(self._link_path(name), "\n".join(part.line() for part in parts))
+
+    def read(self, name: str, *, with_files: bool = False) -> DataFrame:
+        """The table, as the union of its parts; ``with_files`` adds the file of each row."""
+        frames = []
+        for part in self.parts(name):
+            df = self.store.spark.read.parquet(part.path)
+            path = F.col("_metadata.file_path")
+            if part.without:  # Spark leaves these files out before it reads any
+                df = df.where(~path.isin(*part.without))
+            frames.append(df.withColumn(FILE, path) if with_files else df)
+        return reduce(DataFrame.unionByName, frames)
+
+    def data_files(self, name: str) -> dict[str, int]:
+        """Size of each data file of the table."""
+        found = {}
+        for part in self.parts(name):
+            found |= {f: n for f, n in self.store.fs.files_below(part.path).items() if f.endswith(".parquet") and f not in part.without}
+        return found
 
     def share(self, name: str, other: "Run") -> None:
         """Take an unchanged table from ``other`` without copying its files."""
-        self.store.fs.create_atomically(self._link_path(name), "\n".join(other.locations(name)))
+        if not self.store.fs.exists(self._link_path(name)):
+            self._link(name, other.parts(name))
 
     def extend(self, name: str, other: "Run", added: DataFrame, *, compact=None, **kw) -> DataFrame:
         """The table of ``other`` plus the rows ``added``; only the added rows are written.
@@ -134,7 +190,7 @@ class Run:
         reads never fan out over an ever-growing list of folders.
         """
         link = self._link_path(name)
-        if not self.store.fs.exists(link) and len(other.locations(name)) >= MAX_PARTS:
+        if not self.store.fs.exists(link) and len(other.parts(name)) >= MAX_PARTS:
             if not self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS"):
                 whole = other.read(name).unionByName(added.select(*other.read(name).columns))
                 self.write(name, compact(whole) if compact else whole, **kw)
@@ -142,13 +198,32 @@ class Run:
         if not self.store.fs.exists(link):
             if not self.store.fs.exists(f"{self.table_path(name)}/_SUCCESS"):
                 self.write(name, added, **kw)
-            self.store.fs.create_atomically(
-                link, "\n".join(other.locations(name) + [self.table_path(name)])
-            )
+            self._link(name, [*other.parts(name), Part(self.table_path(name))])
+        return self.read(name)
+
+    def remove(self, name: str, other: "Run", gone: DataFrame, *, layout=None, **kw) -> DataFrame:
+        """The table of ``other`` without the rows whose values equal a row of ``gone``.
+
+        Only files that hold such rows are written anew, without them; all
+        other files are shared. Their names pass through the driver, like every
+        file listing.
+        """
+        if not self.store.fs.exists(self._link_path(name)):
+            on, rows = gone.columns, other.read(name, with_files=True)
+            touched = {r[0] for r in rows.join(gone, on, "left_semi").select(FILE).distinct().collect()}
+            parts = []
+            for part in other.parts(name):
+                inside = touched & set(self.store.fs.files_below(part.path)) if touched else set()
+                parts.append(Part(part.path, (*part.without, *sorted(inside))))
+            if touched:
+                rest = rows.where(F.col(FILE).isin(*touched)).join(gone, on, "left_anti").select(*other.read(name).columns)
+                self.write(name, rest, layout=layout, **kw)
+                parts.append(Part(self.table_path(name)))
+            self._link(name, parts)
         return self.read(name)
 
     def _is_whole(self, name: str, other: "Run") -> bool:
-        return len(other.locations(name)) >= MAX_PARTS
+        return len(other.parts(name)) >= MAX_PARTS
 
     def added(self, name: str, other: "Run | None" = None) -> DataFrame:
         """Rows this run added to a table it extends (relative to ``other`` when it was compacted)."""
@@ -166,7 +241,7 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))
-        return self.read(name)
+        return self.store.spark.read.parquet(self.table_path(name))
 
     def table(self, name: str, build, **kw) -> DataFrame:
         """The finished table ``name``, built and written only if missing."""
@@ -174,18 +249,28 @@ class Run:
             return self.read(name)
         return self.write(name, build(), **kw)
 
+    @property
+    def made_here(self) -> bool:
+        """Whether this process started the run."""
+        return self.path in _STARTED
+
     @property
     def checked(self) -> bool:
         return self.store.fs.exists(f"{self.path}/_CHECKED")
 
     @property
     def published(self) -> bool:
-        return self.store.fs.exists(f"{self.path}/_PUBLISHED")
+        fs = self.store.fs
+        return fs.exists(f"{self.path}/_PUBLISHED") and not fs.exists(f"{self.path}/_OUTDATED")
 
     def mark_checked(self) -> None:
         self.store.fs.write_text(f"{self.path}/_CHECKED", str(time.time()))
 
 
+# Runs that this process started: only their files may be deleted again.
+_STARTED: set[str] = set()
+
+
 class RunStore:
     """All runs below one warehouse root."""
 
@@ -197,6 +282,10 @@ class RunStore:
     def run_ids(self) -> list[str]:
         return sorted(self.fs.list_dirs(f"{self.root}/runs"))
 
+    def published_runs(self) -> list[Run]:
+        """All published runs, the newest first."""
+        return [run for run in (Run(self, run_id) for run_id in reversed(self.run_ids())) if run.published]
+
     def published_run(self) -> Run | None:
         for run_id in reversed(self.run_ids()):
             run = Run(self, run_id)
@@ -204,6 +293,29 @@ class RunStore:
                 return run
         return None
 
+    def outdated(self) -> list[str]:
+        """Folders of runs that ``discard`` found outdated but could not delete."""
+        return [Run(self, i).path for i in self.run_ids() if self.fs.exists(f"{Run(self, i).path}/_OUTDATED")]
+
+    def discard(self, runs: list[Run], keep: list[Run], tables) -> None:
+        """Give up ``runs`` and delete their files, but for those that the runs of ``keep`` share.
+
+        A run that an earlier process started is not deleted: it is only
+        marked as outdated, no longer counts as published, and ``outdated``
+        lists its folder for whoever looks after the storage.
+        """
+        used = {f for run in keep for name in tables if run.has_table(name) for f in run.data_files(name)}
+        for run in runs:
+            self.fs.write_text(f"{run.path}/_OUTDATED", "")
+            if not run.made_here:
+                continue
+            files = self.fs.files_below(run.path)
+            # The markers of publication go first, so that no reader starts on half a run.
+            for f in sorted(files, key=lambda f: (f.endswith(".parquet"), not f.endswith("_PUBLISHED"))):
+                if f not in used:
+                    self.fs.delete(f)
+            self.fs.delete_empty(run.path)
+
     def published_fingerprint(self) -> str | None:
         run = self.published_run()
         if run is None:
@@ -226,6 +338,7 @@ class RunStore:
                     return run
         run_id = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
         run = Run(self, run_id)
+        _STARTED.add(run.path)
         self.fs.write_text(f"{run.path}/_INPUT", fingerprint)
         return run
 
