@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
 from dimforge.operators.keys import max_key
-from dimforge.plans import analytics, audit, incremental, merge, nightly, pending, quality, receipts, reports
+from dimforge.plans import analytics, audit, catalog, erasure, failures, incremental, merge, nightly, pending, quality, receipts, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
     assert_typable,
     build_tables,
+    changed_emails,
     extract_fingerprint,
     load_run,
     published_run,
     published_tables,
+    refresh,
     refresh_from_folder,
     warehouse_root,
 )
-from dimforge.session import configure
-from dimforge.sources.landing import build_raw_table
+from dimforge.session import configure, scratch_path
+from dimforge.sources import malformed
+from dimforge.sources.landing import build_raw_table, land_as_text
 from dimforge.sources.tables import (
     DELIVERIES,
     EXTRACT,
@@ -119,6 +122,41 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_from_folder(spark, data_dir)
 
 
+def refresh_versioned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a warehouse that keeps every version of a customer, seller, store or supplier.
+
+    Landed and pending records are built together, so a birthday or a new
+    phone number gives an email one more member instead of refusing the
+    refresh. Returns row counts and, per entity table, emails with several members.
+    """
+    root = warehouse_root(spark, data_dir) + "/versions"
+    landed, added = land_as_text(_extract(spark, data_dir)), land_as_text(_admitted(spark, data_dir))
+    fingerprint = input_fingerprint(spark, [table_path(data_dir, name) for name in (EXTRACT, PENDING_CSV)])
+    counts = refresh(spark, landed.unionByName(added), root, fingerprint=fingerprint, versioned=True)
+    changed = changed_emails(load_run(RunStore(spark, root).published_run()))
+    return counts.join(changed, "table_name", "left").select("sort_order", "table_name", "row_count", "changed_emails").orderBy("sort_order")
+
+
+def refresh_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a refresh with all well-formed pending files; return the rules that refuse it."""
+    landed = land_as_text(_extract(spark, data_dir))
+    added = land_as_text(pending.new_files_only(_accepted(spark, data_dir), landed))
+    fingerprint = input_fingerprint(spark, [table_path(data_dir, name) for name in (EXTRACT, PENDING_CSV)])
+    return failures.try_refresh(spark, landed.unionByName(added), warehouse_root(spark, data_dir) + "/with-pending", fingerprint=fingerprint)
+
+
+def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published warehouse as one wide table with a row per sale."""
+    run = published_run(spark, data_dir)
+    return run.table("_flat_sales", lambda: reports.flat_sales(load_run(run)))
+
+
+def save_as_tables(spark: SparkSession, data_dir: str, database: str = "dimforge") -> DataFrame:
+    """Save the published warehouse and its staged view as tables of ``database``; return their columns."""
+    names = catalog.save_as_tables(spark, _published(spark, data_dir), database, warehouse_root(spark, data_dir))
+    return catalog.describe_columns(spark, names)
+
+
 # --- reports on the published run ---------------------------------------------------
 
 def revenue_by_pet_category(spark, data_dir):
@@ -316,6 +354,18 @@ def run_nightly_update(spark, data_dir, root: str | None = None):
     return reports.revenue_by_pet_category(load_run(run))
 
 
+def erase_customers(spark, data_dir, root: str | None = None):
+    """Erase the customers whom removal requests name for erasure; rows before and after by table.
+
+    ``root`` names the warehouse to clean. Without it the job works on a new
+    warehouse of its own, so that a trial changes nothing that reports read.
+    """
+    root = root or scratch_path(spark, "erasure-trial")
+    published_run(spark, data_dir, root=root)
+    fingerprint = input_fingerprint(spark, [table_path(data_dir, REMOVALS)])
+    return erasure.erase_customers(spark, RunStore(spark, root), read_table(spark, data_dir, REMOVALS), fingerprint)
+
+
 # --- data quality -------------------------------------------------------------------------
 
 def _extract(spark, data_dir):
@@ -410,6 +460,17 @@ def quarantined_files(spark, data_dir):
     return pending.quarantined_files(_pending(spark, data_dir))
 
 
+def quarantined_records(spark, data_dir):
+    """The faulty record of each rejected pending file, as it stands in the file."""
+    files = _pending(spark, data_dir)
+    return malformed.quarantined_records(files, pending.quarantined_files(files))
+
+
+def header_mismatches(spark, data_dir):
+    """Columns of pending files that are moved, renamed, missing or added."""
+    return malformed.header_mismatches(_pending(spark, data_dir))
+
+
 def cast_failures(spark, data_dir):
     return pending.all_cast_failures(_extract(spark, data_dir), _accepted(spark, data_dir))
 
@@ -426,6 +487,12 @@ def append_pending_to_landing(spark, data_dir):
     return run.extend("raw_mock_data", base, build_raw_table(fresh, start=start))
 
 
+def merge_pending_into(spark, data_dir, root: str):
+    """Merge admitted pending files into the warehouse at ``root``, built first if it has no published run."""
+    base = published_run(spark, data_dir, root=root)
+    return merge.merge_records(spark, base, _admitted(spark, data_dir), RunStore(spark, root), input_fingerprint(spark, [table_path(data_dir, PENDING_CSV)]))
+
+
 def _merged(spark, data_dir):
     base = published_run(spark, data_dir)
     store = RunStore(spark, warehouse_root(spark, data_dir) + "/merged")

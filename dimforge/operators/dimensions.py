@@ -11,7 +11,7 @@ one-to-one and distinct rows are far fewer than sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.predicates import null_safe_match, require_any
@@ -159,14 +159,38 @@ def build_entity(
     *,
     check: bool = True,
 ) -> DataFrame:
-    """One member per email; fails when an email has two attribute sets."""
+    """One member per email; fails when an email has two attribute sets.
+
+    Without ``check`` each attribute set of an email becomes a member.
+    """
     versions = entity_versions(staged, spec)
     if check:
         versions = versions.checkpoint(eager=True)
         assert_no_conflicts(versions, spec)
     members = entity_members(versions, spec, location, pet)
     names = [d for d, _ in spec.columns]
-    return number_rows(members, ["email"], spec.key, split_ties=False).select(spec.key, *names)
+    order = ["email"] if check else ["email", *[n for n in names if n != "email"]]
+    return number_rows(members, order, spec.key, split_ties=False).select(spec.key, *names)
+
+
+def version_digest(spec: EntitySpec) -> Column:
+    """One value for an entity's whole attribute tuple, to find a member without moving all attributes.
+
+    JSON names each value and leaves out NULLs, so different tuples never read alike.
+    """
+    return F.md5(F.to_json(F.struct(*entity_sources(spec))))
+
+
+def version_members(dim: DataFrame, spec: EntitySpec, location: DataFrame, pet: DataFrame) -> DataFrame:
+    """Member keys by the digest of their attributes, in the column ``email``."""
+    places = location.select("location_id", *[F.col(c).alias(s) for c, s in spec.location.place().items() if s])
+    rows = dim.join(places, "location_id", "left")
+    if spec.link_pet:
+        rows = rows.join(pet.select("pet_id", *[F.col(d).alias(s) for d, s in PET_COLUMNS]), "pet_id", "left")
+    # Attributes go back under their staged names.
+    given = {s: F.col(d).alias(s) for d, s in spec.columns if s}
+    rows = rows.select(spec.key, *[given.get(s, F.col(s)) for s in entity_sources(spec)])
+    return rows.select(spec.key, version_digest(spec).alias("email"))
 
 
 PRODUCT_SOURCES = ("product_name", "product_category", "pet_category") + tuple(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.predicates import null_safe_match
 from dimforge.model import ENTITIES, FACT_COLUMNS
-from dimforge.operators.dimensions import PRODUCT_SOURCES
+from dimforge.operators.dimensions import PRODUCT_SOURCES, version_digest, version_members
 from dimforge.operators.keys import number_rows
 
 EMAIL_COLUMNS = tuple(spec.email for spec in ENTITIES.values())
@@ -47,12 +47,19 @@ def resolve_entity(rows: DataFrame, dim: DataFrame, role: str) -> DataFrame:
     return joined.drop(spec.email, "__email")
 
 
-def resolve_facts(staged: DataFrame, dims: dict, products: DataFrame) -> DataFrame:
-    """Facts without ``sale_id``: keys resolved, measures copied as staged."""
+def resolve_facts(staged: DataFrame, dims: dict, products: DataFrame, *, versioned: bool = False) -> DataFrame:
+    """Facts without ``sale_id``: keys resolved, measures copied as staged.
+
+    When ``versioned``, a fact leads to the members that carry its record's
+    own attributes, and not to any member of its emails.
+    """
+    if versioned:
+        dims = {spec.table: version_members(dims[spec.table], spec, dims["dim_location"], dims["dim_pet"]) for spec in ENTITIES.values()}
+    who = [(version_digest(spec) if versioned else F.col(spec.email)).alias(spec.email) for spec in ENTITIES.values()]
     rows = fact_candidates(staged).select(
         "raw_id",
         "sale_date",
-        *EMAIL_COLUMNS,
+        *who,
         *PRODUCT_SOURCES,
         F.col("product_price").alias("unit_price"),
         "sale_quantity",

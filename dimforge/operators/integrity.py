@@ -54,10 +54,10 @@ def required_column_nulls(tables: dict) -> DataFrame:
     return _union(frames)
 
 
-def repeated_values(tables: dict) -> DataFrame:
+def repeated_values(tables: dict, unique=UNIQUE_COLUMNS) -> DataFrame:
     """Non-NULL values held by more than one row: (table_name, column_name, value, occurrences)."""
     frames = []
-    for t, c in UNIQUE_COLUMNS:
+    for t, c in unique:
         counted = (
             tables[t].filter(F.col(c).isNotNull())
             .groupBy(F.col(c).cast("string").alias("value"))
@@ -107,14 +107,15 @@ class IntegrityError(RuntimeError):
     """A warehouse run broke a key or reference rule and must not be published."""
 
 
-def validate(tables: dict, *, before: dict | None = None, after: dict | None = None) -> dict:
+def validate(tables: dict, *, before: dict | None = None, after: dict | None = None, unique=UNIQUE_COLUMNS) -> dict:
     """Run all four rule sets; raise :class:`IntegrityError` on any violation.
 
     With ``before`` and ``after``, ``tables`` holds only the rows a merge
     added to a run that already passed: the rules then run on those rows,
     references are checked against the whole ``after`` tables, and added
     keys or unique values must not exist in ``before``. The work then grows
-    with the increment, not with the warehouse.
+    with the increment, not with the warehouse. ``unique`` lists the columns
+    whose values must not repeat.
 
     Returns the number of violations of the first and third rule set, and the
     small result tables of the others.
@@ -125,7 +126,7 @@ def validate(tables: dict, *, before: dict | None = None, after: dict | None = N
     tasks = [
         lambda: primary_key_violations(tables).count(),
         lambda: required_column_nulls(tables).collect(),
-        lambda: repeated_values(tables).count(),
+        lambda: repeated_values(tables, unique).count(),
         lambda: orphan_references(tables, after).collect(),
     ]
     if before is not None:

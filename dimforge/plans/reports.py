@@ -3,8 +3,7 @@
 Every function takes the run's tables (a dict of DataFrames keyed by table
 name, as :func:`dimforge.plans.warehouse.published_tables` returns them) and
 returns a DataFrame. Revenue sums skip NULL totals and are NULL when nothing
-was summed, as SQL ``SUM`` does. Each report has a SQL statement of the same
-result beside it (DuckDB dialect over the input tables), used by the tests.
+was summed, as SQL ``SUM`` does.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.model import TABLE_NAMES
+from dimforge.model import CATEGORY_COLUMNS, ENTITIES, EXPORT_FIELDS, PET_COLUMNS, PRODUCT_ATTRIBUTES, TABLE_NAMES, UNUSED_ID_FIELDS
 from dimforge.operators.keys import count_before
 
 
@@ -64,6 +63,29 @@ def sales_count(t: dict) -> DataFrame:
     return t["fact_sale"].agg(F.count(F.lit(1)).alias("sales_count"))
 
 
+def flat_sales(t: dict) -> DataFrame:
+    """One row per fact with everything its keys lead to, under the names of the export fields.
+
+    Places, pets and categories join their members first, which are far fewer
+    than sales. The small tables meet the facts before the wide ones, so most
+    joins move narrow rows.
+    """
+    sales = t["fact_sale"].withColumnRenamed("unit_price", "product_price").drop("sale_year")
+    for role in ("store", "supplier", "seller", "customer"):
+        spec = ENTITIES[role]
+        places = t["dim_location"].select("location_id", *[F.col(c).alias(s) for c, s in spec.location.place().items() if s])
+        members = t[spec.table].join(places, "location_id", "left")
+        if spec.link_pet:
+            members = members.join(t["dim_pet"].select("pet_id", *[F.col(d).alias(s) for d, s in PET_COLUMNS]), "pet_id", "left")
+            members = members.drop("pet_id")
+        members = members.drop("location_id").withColumnsRenamed({d: s for d, s in spec.columns if s})
+        sales = sales.join(members, spec.key)
+    categories = t["dim_product_category"].select("category_id", *[F.col(d).alias(s) for d, s in CATEGORY_COLUMNS])
+    products = t["dim_product"].withColumnsRenamed(dict(PRODUCT_ATTRIBUTES)).join(categories, "category_id")
+    fields = [f for f in EXPORT_FIELDS if f not in UNUSED_ID_FIELDS]
+    return sales.join(products, "product_id").select("sale_id", "raw_id", *fields)
+
+
 # --- revenue cuts -------------------------------------------------------------
 
 def revenue_by_category(t: dict) -> DataFrame:

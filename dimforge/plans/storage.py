@@ -150,6 +150,11 @@ class Run:
             self._link_path(name)
         )
 
+    def table_names(self) -> list[str]:
+        """All finished tables of the run, those with notes on it included."""
+        linked = [f[1:-5] for f in self.store.fs.list_files(self.path) if f.endswith(".link")]
+        return sorted({*linked, *(name for name in self.store.fs.list_dirs(self.path) if self.has_table(name))})
+
     def parts(self, name: str) -> list[Part]:
         """Where the table's files lie: the run's own folder, or parts shared with earlier runs."""
         linked = self.store.fs.read_text(self._link_path(name))
@@ -213,8 +218,10 @@ class Run:
             touched = {r[0] for r in rows.join(gone, on, "left_semi").select(FILE).distinct().collect()}
             parts = []
             for part in other.parts(name):
-                inside = touched & set(self.store.fs.files_below(part.path)) if touched else set()
-                parts.append(Part(part.path, (*part.without, *sorted(inside))))
+                files = {f for f in self.store.fs.files_below(part.path) if f.endswith(".parquet")} if touched else set()
+                without = (*part.without, *sorted(touched & files))
+                if not touched or files - set(without):
+                    parts.append(Part(part.path, without))
             if touched:
                 rest = rows.where(F.col(FILE).isin(*touched)).join(gone, on, "left_anti").select(*other.read(name).columns)
                 self.write(name, rest, layout=layout, **kw)
@@ -241,6 +248,9 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))
+        if partition_by and not any(f.endswith(".parquet") for f in self.store.fs.files_below(self.table_path(name))):
+            # Without rows there are no partitions: one empty file keeps the columns.
+            df.limit(0).write.mode("overwrite").parquet(self.table_path(name))
         return self.store.spark.read.parquet(self.table_path(name))
 
     def table(self, name: str, build, **kw) -> DataFrame:
@@ -260,8 +270,11 @@ class Run:
 
     @property
     def published(self) -> bool:
-        fs = self.store.fs
-        return fs.exists(f"{self.path}/_PUBLISHED") and not fs.exists(f"{self.path}/_OUTDATED")
+        return self.store.fs.exists(f"{self.path}/_PUBLISHED") and not self.outdated
+
+    @property
+    def outdated(self) -> bool:
+        return self.store.fs.exists(f"{self.path}/_OUTDATED")
 
     def mark_checked(self) -> None:
         self.store.fs.write_text(f"{self.path}/_CHECKED", str(time.time()))
@@ -282,29 +295,25 @@ class RunStore:
     def run_ids(self) -> list[str]:
         return sorted(self.fs.list_dirs(f"{self.root}/runs"))
 
-    def published_runs(self) -> list[Run]:
-        """All published runs, the newest first."""
-        return [run for run in (Run(self, run_id) for run_id in reversed(self.run_ids())) if run.published]
+    def runs(self) -> list[Run]:
+        """All runs, the newest first."""
+        return [Run(self, run_id) for run_id in reversed(self.run_ids())]
 
     def published_run(self) -> Run | None:
-        for run_id in reversed(self.run_ids()):
-            run = Run(self, run_id)
-            if run.published:
-                return run
-        return None
+        return next((run for run in self.runs() if run.published), None)
 
     def outdated(self) -> list[str]:
         """Folders of runs that ``discard`` found outdated but could not delete."""
-        return [Run(self, i).path for i in self.run_ids() if self.fs.exists(f"{Run(self, i).path}/_OUTDATED")]
+        return [run.path for run in self.runs() if run.outdated]
 
-    def discard(self, runs: list[Run], keep: list[Run], tables) -> None:
+    def discard(self, runs: list[Run], keep: list[Run]) -> None:
         """Give up ``runs`` and delete their files, but for those that the runs of ``keep`` share.
 
         A run that an earlier process started is not deleted: it is only
         marked as outdated, no longer counts as published, and ``outdated``
         lists its folder for whoever looks after the storage.
         """
-        used = {f for run in keep for name in tables if run.has_table(name) for f in run.data_files(name)}
+        used = {f for run in keep for name in run.table_names() for f in run.data_files(name)}
         for run in runs:
             self.fs.write_text(f"{run.path}/_OUTDATED", "")
             if not run.made_here:
@@ -332,7 +341,7 @@ class RunStore:
                 if published is not None and run_id <= published.run_id:
                     break
                 run = Run(self, run_id)
-                if run.checked:
+                if run.checked or run.outdated:
                     continue
                 if self.fs.read_text(f"{run.path}/_INPUT") == fingerprint:
                     return run

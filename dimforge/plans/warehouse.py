@@ -12,11 +12,12 @@ import hashlib
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.model import ENTITIES, TABLE_NAMES, TYPED_FIELDS
+from dimforge.model import ENTITIES, TABLE_NAMES, TYPED_FIELDS, UNIQUE_COLUMNS
 from dimforge.operators.dimensions import (
     build_category,
     build_entity,
@@ -27,6 +28,7 @@ from dimforge.operators.dimensions import (
 )
 from dimforge.operators.facts import number_facts, resolve_facts
 from dimforge.operators.integrity import validate
+from dimforge.plans.erased import without_erased
 from dimforge.plans.layout import FACT_PARTITION, FACT_WRITE_OPTIONS, cluster_facts
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import Run, RunStore
@@ -68,9 +70,12 @@ LAYERS = (
 )
 
 
-def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=None) -> dict:
+def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=None, versioned: bool = False) -> dict:
     """Build (or finish) the tables ``want`` of ``run``, and what they need, from landed records.
 
+    When ``versioned``, an email may have several members, one per attribute
+    tuple, and each fact leads to the member with its record's attributes.
+
     Tables already finished in ``run`` are read back instead of rebuilt, which
     is how a stopped refresh resumes.
     """
@@ -99,11 +104,12 @@ def build_tables(run: Run, records: DataFrame, *, want=TABLE_NAMES, on_table=Non
                     staged(),
                     {n: get(n) for n in TABLE_NAMES[:-1]},
                     product_lookup(get("dim_product"), get("dim_product_category")),
+                    versioned=versioned,
                 )
             )
         spec = next(s for s in ENTITIES.values() if s.table == name)
         return lambda: build_entity(
-            staged(), spec, get("dim_location"), get("dim_pet") if spec.link_pet else None
+            staged(), spec, get("dim_location"), get("dim_pet") if spec.link_pet else None, check=not versioned
         )
 
     lock = threading.Lock()
@@ -188,19 +194,21 @@ def refresh(
     fingerprint: str,
     resume: bool = True,
     on_table=None,
+    versioned: bool = False,
 ) -> DataFrame:
     """Rebuild, validate and publish one warehouse run; return its row counts.
 
     A restart with the same ``fingerprint`` resumes the unfinished run. On a
     typing failure, an email conflict or a broken rule the job raises and the
-    earlier published run stays the one readers see.
+    earlier published run stays the one readers see. A ``versioned`` warehouse
+    (see :func:`build_tables`) allows emails to repeat.
     """
     configure(spark)
     store = RunStore(spark, root)
     run = store.start_run(fingerprint, resume=resume)
-    tables = build_tables(run, records, on_table=on_table)
+    tables = build_tables(run, without_erased(store, records), on_table=on_table, versioned=versioned)
     if not run.checked:
-        validate(tables)
+        validate(tables, unique=[u for u in UNIQUE_COLUMNS if u[1] != "email"] if versioned else UNIQUE_COLUMNS)
         run.mark_checked()
     counts = row_counts(tables).collect()
     audit = counts_frame(spark, counts)
@@ -209,6 +217,15 @@ def refresh(
     return audit
 
 
+def changed_emails(tables: dict) -> DataFrame:
+    """Per entity table, emails with more than one member: (table_name, changed_emails)."""
+    frames = []
+    for spec in ENTITIES.values():
+        repeated = tables[spec.table].groupBy("email").count().where("count > 1")
+        frames.append(repeated.agg(F.count(F.lit(1)).alias("changed_emails")).select(F.lit(spec.table).alias("table_name"), "changed_emails"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Warehouse location for one data folder, below the shared checkpoint root."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -32,11 +32,16 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture()
-def scratch(spark) -> str:
-    """A new folder below the checkpoint root for one test's run output."""
+def new_folder(spark) -> str:
+    """A new folder below the checkpoint root for run output."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix="t-", dir=root)
+
+
+@pytest.fixture()
+def scratch(spark) -> str:
+    """A new folder for one test."""
+    return new_folder(spark)
