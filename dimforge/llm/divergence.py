@@ -1,18 +1,20 @@
 """Compare the word use of a language's sources with each other and with the language.
 
 A term is a run of letters, with A-Z in lower case. Each language keeps the
-terms that enough of its documents hold. One ``CountVectorizer`` serves all
-languages, as its terms carry theirs: a term's document count is then that of
-one language, and every document becomes an exact sparse vector over the kept
-terms. The vectors add up to sparse counts of each source; a pair of sources
-meets only in the terms that both use, and all other terms enter by number.
-
-The fitted vocabulary lies in the memory of the driver and of each executor
-(about 100 bytes a term); ``min_docs`` is what bounds it.
+terms that enough of its documents hold. A ``CountVectorizer`` for each
+language turns its documents into exact sparse vectors over the kept terms. The
+vectors add up to sparse counts of each source; a pair of sources meets only in
+the terms that both use, and all other terms enter by number.
+
+Languages are fitted one after the other. The vocabulary of one at a time lies
+in the memory of the driver and of each executor (about 100 bytes a term);
+``min_docs`` is what bounds it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,23 +46,46 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The kept terms (place, lang, term), and how often each source has them (source, place, count)."""
+def _terms(text: str) -> Column:
+    """The terms of a text in order; an empty one may come first and last."""
+    # Lower-casing pure ASCII is cheaper than replacing single characters.
+    plain = F.length(text) == F.octet_length(text)
+    return F.split(F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), BETWEEN_TERMS)
+
+
+def _count_language(docs: DataFrame, number: int, lang: str, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Kept terms of one language's documents (place, lang, term), and their sums by source (source, place, count)."""
     spark = docs.sparkSession
-    terms = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), "")
-    tagged = stored(docs.select("source", F.transform(terms, lambda term: F.concat("lang", F.lit(" "), term)).alias("terms")), "terms")
-    # Rows with an empty term: the fit refuses a table without any term to keep.
-    empty = spark.range(min_docs).select(F.array(F.lit(" ")).alias("terms"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=ALL_TERMS)
-    model = vectorizer.fit(tagged.select("terms").unionByName(empty))
+    # Rows with an empty term: the fit refuses documents without any term to keep.
+    empty = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=ALL_TERMS).fit(docs.select("terms").unionByName(empty))
     path = scratch_path(spark, "vocabulary")
     model.save(path)
-    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "tagged")).where("tagged != ' '")
-    # No term holds a space, but a language may.
-    vocabulary = vocabulary.select("place", F.regexp_replace("tagged", " [^ ]*$", "").alias("lang"), F.substring_index("tagged", " ", -1).alias("term"))
+    # Places count from 0 in each language; above them stands the language's number.
+    place = (F.lit(number << 32) + F.col("place")).alias("place")
+    vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "term")).where("term != ''")
     vector = F.unwrap_udt("vector")
-    entries = model.transform(tagged).select("source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
-    return stored(vocabulary, "kept-terms"), stored(entries.groupBy("source", "place").agg(F.sum(F.col("n").cast("long")).alias("count")), "term-counts")
+    entries = model.transform(docs).select("source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
+    sums = entries.groupBy("source", "place").agg(F.sum(F.col("n").cast("long")).alias("count"))
+    return vocabulary.select(place, F.lit(lang).alias("lang"), "term"), stored(sums.select("source", place, "count"), "term-counts")
+
+
+def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The kept terms of all languages, and how often each source has them."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "terms")
+    docs.select("lang", "source", _terms("text").alias("terms")).write.partitionBy("lang").parquet(path)
+    # An empty language reads back as null from its folder.
+    terms = spark.read.schema("source string, terms array<string>, lang string").parquet(path).fillna("", "lang")
+    vocabulary = [spark.createDataFrame([], "place long, lang string, term string")]
+    counts = [spark.createDataFrame([], "source string, place long, count long")]
+    for number, (lang,) in enumerate(docs.select("lang").distinct().orderBy("lang").collect()):
+        kept, sums = _count_language(terms.where(F.col("lang") == lang).drop("lang"), number, lang, min_docs)
+        vocabulary.append(kept)
+        counts.append(sums)
+    # An empty term is not in the vocabulary, so the join drops its counts.
+    vocabulary = stored(reduce(DataFrame.unionByName, vocabulary), "kept-terms")
+    return vocabulary, reduce(DataFrame.unionByName, counts)
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> DataFrame:
