@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.model import FACT_COLUMNS
 from dimforge.operators.keys import max_key
-from dimforge.plans import analytics, audit, catalog, erasure, failures, incremental, merge, nightly, pending, quality, receipts, reports
+from dimforge.plans import analytics, audit, catalog, erasure, failures, incremental, layout, merge, nightly, pending, quality, receipts, reports
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
 from dimforge.plans.warehouse import (
@@ -323,11 +323,23 @@ def apply_removal_requests(spark, data_dir):
     and gives the same tables and report.
     """
     base = published_run(spark, data_dir)
-    tables = load_run(base)
     requests = read_table(spark, data_dir, REMOVALS)
     fingerprint = base.run_id + "|" + input_fingerprint(spark, [table_path(data_dir, REMOVALS)])
     root = warehouse_root(spark, data_dir) + "/after-removals"
-    return audit.apply_removals(spark, tables, base, requests, root, fingerprint)
+    return audit.apply_removals(spark, base, requests, root, fingerprint)
+
+
+def undo_double_landings(spark, data_dir):
+    """Take records of files that landed twice out of the refreshed warehouse, as a run of its own."""
+    base = published_run(spark, data_dir)
+    return audit.undo_double_landings(spark, base, warehouse_root(spark, data_dir) + "/landed-once", base.run_id)
+
+
+def store_fact_for_lookups(spark, data_dir, file_count: int = 64):
+    """Store the facts for lookups by date, customer or product; the share of files that each kind must read."""
+    columns = ["sale_date", "customer_id", "product_id"]
+    facts = _published(spark, data_dir)["fact_sale"].select(*FACT_COLUMNS)
+    return layout.read_shares(layout.write_in_cells(facts, columns, "sale_id", file_count, scratch_path(spark, "facts-in-cells")), columns)
 
 
 def daily_warehouse(spark, data_dir) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.model import FACT_COLUMNS, TABLE_NAMES
+from dimforge.model import FACT_COLUMNS, LANDING_KEY, TABLE_NAMES
 from dimforge.operators.facts import EMAIL_COLUMNS
 from dimforge.operators.integrity import (
     orphan_references,
@@ -19,9 +19,10 @@ from dimforge.operators.integrity import (
     required_column_nulls,
     validate,
 )
+from dimforge.plans.nightly import remove_records
 from dimforge.plans.staging import stage
 from dimforge.plans.storage import RunStore
-from dimforge.plans.warehouse import row_counts
+from dimforge.plans.warehouse import load_run, row_counts
 
 
 check_primary_keys = primary_key_violations
@@ -85,36 +86,48 @@ def removal_effects(tables: dict, requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_removals(spark, base_tables: dict, base_run, requests: DataFrame, root: str, fingerprint: str) -> DataFrame:
+def apply_removals(spark, base_run, requests: DataFrame, root: str, fingerprint: str) -> DataFrame:
     """Remove requested raw rows and, in cascade, their facts, as a new published run.
 
-    Dimensions are shared with the base run unchanged; other rows keep their
-    ``raw_id`` and ``sale_id``. Returns the per-request effects.
+    Dimensions and unchanged files are shared with the base run; other rows
+    keep their ``raw_id`` and ``sale_id``. Returns the per-request effects.
     """
-    effects = removal_effects(base_tables, requests)
-    keys = requests.select("file_name", "record_no").distinct()
+    base = load_run(base_run)
+    keys = requests.select(*LANDING_KEY).distinct()
+    publish_without(spark, base_run, lambda: base["raw_mock_data"].join(keys, list(LANDING_KEY), "left_semi").select("raw_id"), root, fingerprint)
+    return removal_effects(base, requests)
+
+
+def publish_without(spark, base_run, removed, root: str, fingerprint: str) -> None:
+    """Publish the base run less the raw_ids that ``removed()`` returns, and their facts, below ``root``."""
     store = RunStore(spark, root)
     run = store.start_run(fingerprint, kind="removal")
-    raw = run.table(
-        "raw_mock_data",
-        lambda: base_tables["raw_mock_data"].join(keys, ["file_name", "record_no"], "left_anti"),
-    )
-    gone = base_tables["raw_mock_data"].join(keys, ["file_name", "record_no"], "left_semi").select("raw_id")
-    facts = run.table(
-        "fact_sale",
-        lambda: base_tables["fact_sale"].join(gone, "raw_id", "left_anti").select(*base_tables["fact_sale"].columns),
-        partition_by=["sale_year"] if "sale_year" in base_tables["fact_sale"].columns else None,
-    )
-    tables = dict(base_tables)
-    tables["raw_mock_data"], tables["fact_sale"] = raw, facts
+    remove_records(run, base_run, run.table("_removed", removed))
     for name in TABLE_NAMES:
-        if name not in ("raw_mock_data", "fact_sale") and not run.has_table(name):
+        if not run.has_table(name):
             run.share(name, base_run)
     if not run.checked:
-        validate(tables)
+        validate(load_run(run))
         run.mark_checked()
     store.publish(run)
-    return effects
+
+
+def undo_double_landings(spark, base_run, root: str, fingerprint: str) -> DataFrame:
+    """Take out records that landed again, with their facts; the copy with the lowest ``raw_id`` stays.
+
+    Returns removed rows, facts and revenue for each file that had copies.
+    """
+    base = load_run(base_run)
+    raw = base["raw_mock_data"].select("raw_id", *LANDING_KEY)
+    first = raw.groupBy(*LANDING_KEY).agg(F.min("raw_id").alias("__first"), F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    surplus = raw.join(first, list(LANDING_KEY)).where(F.col("raw_id") != F.col("__first")).select("raw_id", "file_name")
+    publish_without(spark, base_run, lambda: surplus.select("raw_id"), root, fingerprint)
+    facts = base["fact_sale"].select("raw_id", "sale_id", "sale_total_price")
+    return surplus.join(facts, "raw_id", "left").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("removed_raw_rows"),
+        F.count("sale_id").alias("removed_facts"),
+        F.sum("sale_total_price").cast("decimal(22,2)").alias("removed_revenue"),
+    )
 
 
 def clustered_facts(tables: dict) -> DataFrame:
@@ -131,6 +144,8 @@ __all__ = [
     "clustered_facts",
     "dropped_sales",
     "reconcile_fact_to_extract",
+    "publish_without",
     "removal_effects",
     "row_counts",
+    "undo_double_landings",
 ]

@@ -77,8 +77,11 @@ class Storage:
         """Make ``p`` appear complete in one step: write aside, then rename."""
         tmp = f"{p}.{uuid.uuid4().hex}.tmp"
         self.write_text(tmp, text)
-        if not self._fs(p).rename(self._path(tmp), self._path(p)):
-            raise OSError(f"could not create {p}")
+        self.rename(tmp, p)
+
+    def rename(self, p: str, to: str) -> None:
+        if not self._fs(p).rename(self._path(p), self._path(to)):
+            raise OSError(f"could not create {to}")
 
     def files_below(self, p: str) -> dict[str, int]:
         """Size of each file below ``p``, by its full path as Spark reports it."""
