@@ -19,19 +19,21 @@ from dimforge.plans.staging import stage
 
 def profile_extract_columns(records: DataFrame) -> DataFrame:
     """Per export field: total, NULL, blank, padded and distinct trimmed values."""
-    cells = records.select(
-        F.inline(F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).alias("v")) for f in EXPORT_FIELDS]))
-    ).select("column_name", "v", F.trim("v").alias("t"))
-    counts = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("total_values"),
-        F.count_if(F.col("v").isNull()).alias("null_values"),
-        F.count_if(F.col("t") == "").alias("blank_values"),
-        F.count_if((F.col("t") != "") & (F.col("t") != F.col("v"))).alias("padded_values"),
-    )
-    distinct = (
-        cells.filter(F.col("t") != "").select("column_name", "t").distinct()
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    )
+    trimmed = {f: F.trim(F.col(f)) for f in EXPORT_FIELDS}
+    fields = [
+        F.struct(
+            F.lit(f).alias("column_name"),
+            F.count(F.lit(1)).alias("total_values"),
+            F.count_if(F.col(f).isNull()).alias("null_values"),
+            F.count_if(t == "").alias("blank_values"),
+            F.count_if((t != "") & (t != F.col(f))).alias("padded_values"),
+        ).alias(f)
+        for f, t in trimmed.items()
+    ]
+    counts = records.agg(*fields).select(F.inline(F.array(*EXPORT_FIELDS)))
+    # Only the distinct count needs a row per value; equal values collapse before they move.
+    cells = records.select(F.inline(F.array(*[F.struct(F.lit(f).alias("column_name"), t.alias("value")) for f, t in trimmed.items()])))
+    distinct = cells.where("value != ''").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     return counts.join(distinct, "column_name", "left").select(
         "column_name", "total_values", "null_values", "blank_values", "padded_values",
         F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),

@@ -14,7 +14,7 @@ def stage(raw: DataFrame, *, keep=("raw_id",), fields=EXPORT_FIELDS) -> DataFram
 
     Casting is lazy: a column that a later step prunes is never typed. Jobs
     that must reject bad values materialise all columns (see
-    :func:`dimforge.plans.warehouse.build_warehouse`).
+    :func:`dimforge.plans.warehouse.assert_typable`).
     """
     return raw.select(*[F.col(k) for k in keep], *[staged_column(f) for f in fields])
 

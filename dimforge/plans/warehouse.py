@@ -37,10 +37,6 @@ from dimforge.sources.landing import build_raw_table
 from dimforge.sources.tables import EXTRACT, input_fingerprint, read_table, table_path
 
 
-class StagingError(RuntimeError):
-    """A raw value could not be typed."""
-
-
 def assert_typable(staged: DataFrame) -> None:
     """Type every value of every row once (``max`` needs each cast to run)."""
     staged.agg(*[F.max(F.col(c)).alias(c) for c in TYPED_FIELDS]).collect()

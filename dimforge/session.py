@@ -69,15 +69,17 @@ def input_bytes(df) -> int | None:
 
     Join estimates without table statistics can be far too large, so only the
     leaves are summed; a leaf of unknown size (Spark reports a huge default)
-    is skipped. None when no input size is known.
+    is skipped, and so is a checkpoint, which keeps the estimate of the plan
+    that it came from. None when no input size is known.
     """
     try:
         leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
         it = leaves.iterator()
         total, known = 0, False
         while it.hasNext():
-            size = _as_int(it.next().stats().sizeInBytes())
-            if size < (1 << 60):
+            leaf = it.next()
+            size = _as_int(leaf.stats().sizeInBytes())
+            if size < (1 << 60) and leaf.nodeName() != "LogicalRDD":
                 total += size
                 known = True
         return total if known else None

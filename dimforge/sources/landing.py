@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.model import EXPORT_FIELDS, LANDING_KEY, RAW_COLUMNS
@@ -26,9 +26,15 @@ def land_as_text(records: DataFrame) -> DataFrame:
 def build_raw_table(records: DataFrame, *, start: int = 1) -> DataFrame:
     """Number landed records ``start..`` by file name (binary order), then record number.
 
-    Copies of one record (same file and position) are identical, so they take
-    consecutive numbers in any order. No row is dropped or merged.
+    Copies of one record (same file and position) take consecutive numbers in
+    any order. No row is dropped or merged. Only the two key columns are sorted
+    and numbered. The wide records meet their numbers in one join and are
+    written once.
     """
-    landed = land_as_text(records)
-    numbered = number_rows(landed, list(LANDING_KEY), "raw_id", start=start)
-    return numbered.select(*RAW_COLUMNS)
+    # As one value, keys with a NULL in them are equal too.
+    landed = land_as_text(records).withColumn("__key", F.struct(*LANDING_KEY))
+    numbered = number_rows(landed.select("__key", *LANDING_KEY), list(LANDING_KEY), "raw_id", start=start)
+    firsts = numbered.groupBy("__key").agg(F.min("raw_id").alias("__first"))
+    # Copies lie together after the join, so telling them apart moves nothing.
+    copy = F.row_number().over(Window.partitionBy("__key").orderBy(F.lit(1)))
+    return landed.join(firsts, "__key").withColumn("raw_id", F.col("__first") + copy - 1).select(*RAW_COLUMNS)
