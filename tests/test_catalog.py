@@ -18,6 +18,7 @@ def test_other_sessions_read_saved_tables_by_name(spark, scratch):
     rows = [{}, {"sale_total_price": " ", "product_price": " 7.125 "}, {"customer_email": None, "pet_category": None}]
     refresh(spark, make_records(spark, rows), scratch, fingerprint="t")
     tables = load_run(RunStore(spark, scratch).published_run())
+    spark.sql(f"CREATE DATABASE shop_test LOCATION '{scratch}/shop'")
     names = save_as_tables(spark, tables, "shop_test", scratch)
     first = rows_of(describe_columns(spark, names))
 
@@ -39,8 +40,8 @@ def test_other_sessions_read_saved_tables_by_name(spark, scratch):
     assert filled[("stg_mock_data", "sale_total_price")] == (26, "decimal(12,2)", 2)
 
     # A table that someone else keeps under such a name is left alone.
-    spark.sql("CREATE DATABASE IF NOT EXISTS shop_other")
-    spark.range(3).write.mode("overwrite").saveAsTable("shop_other.dim_pet")
+    spark.sql(f"CREATE DATABASE shop_other LOCATION '{scratch}/other'")
+    spark.range(3).write.saveAsTable("shop_other.dim_pet")
     with pytest.raises(ValueError):
         save_as_tables(spark, tables, "shop_other", scratch)
     assert spark.table("shop_other.dim_pet").count() == 3
