@@ -31,6 +31,8 @@ from dimforge.operators.components import component_labels
 #: Counters for the frequency order. Shingles that share one count as equally
 #: frequent, which leaves the order total and the join exact.
 COUNTERS = 1 << 20
+#: Text that a task turns into shingles at a time; their hashes take some 20 times as much memory.
+SLICE_BYTES = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,7 +106,7 @@ def describe_sets(docs: DataFrame, counts: Broadcast, size: int, percent: int, l
     """One row per document: the size and fingerprint of its shingle set, its prefix, and how its shingles spread over 8 parts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8_000_000):
+        for batch in slices(batches, "text", SLICE_BYTES):
             rows = []
             for own in shingle_sets(batch.column("text"), size, lower):
                 n = len(own)
@@ -123,7 +125,7 @@ def shingle_counts(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches, "text", 8_000_000):
+        for batch in slices(batches, "text", SLICE_BYTES):
             for own in shingle_sets(batch.column("text"), size, lower):
                 np.add.at(total, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
         for piece, part in enumerate(np.split(total, 64)):
@@ -145,25 +147,48 @@ def whole_sets(docs: DataFrame, size: int, lower: bool) -> DataFrame:
     """The shingle set of each document."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8_000_000):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sets = [own.view(np.int64) for own in shingle_sets(batch.column("text"), size, lower)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
     return docs.mapInArrow(hashes, "doc_id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs (a, b) whose whole sets are similar."""
+def _verified(pairs: DataFrame, docs: DataFrame, facts: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
+    """Keep the pairs (a, b) of documents whose whole sets are similar.
+
+    Whole sets are large, so only documents of pairs that pass the bound on
+    their common shingles get theirs computed and moved.
+    """
     for side in "ab":
         pairs = pairs.join(facts.select(F.col("doc_id").alias(side), F.col("parts").alias(f"parts_{side}"), F.col("n").alias(f"n_{side}")), side)
     # Sets can't share more shingles than the smaller of them has in each part.
     most = "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
-    pairs = pairs.where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
+    pairs = stored(pairs.where(f"{100 + percent} * {most} >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b"), "likely-pairs")
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-documents")
+    sets = stored(whole_sets(docs.join(members, "doc_id", "left_semi"), size, lower), "shingle-sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     return pairs.where(f"{100 + percent} * size(array_intersect(set_a, set_b)) >= {percent} * (n_a + n_b)").select("a", "b")
 
 
+def equal_sets(facts: DataFrame) -> DataFrame:
+    """Documents whose set equals that of a document with a smaller doc_id, and the smallest such one as ``class``.
+
+    A set that at least one in a thousand documents has would fill a task of
+    its own. There are at most a thousand of those, so they are broadcast.
+    """
+    known = ["n", "print1", "print2"]
+    common = max(2, -(-facts.count() // 1000))
+    facts = facts.where("n > 0").select("doc_id", *known)
+    classes = facts.groupBy(*known).agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")).where("copies > 1")
+    classes = stored(classes, "equal-sets")
+    large = F.broadcast(classes.where(F.col("copies") >= common).drop("copies"))
+    small = classes.where(F.col("copies") < common).drop("copies")
+    copies = facts.join(large, known).union(facts.join(large, known, "left_anti").join(small, known).select(*known, "doc_id", "class"))
+    return copies.where("doc_id != class").select("doc_id", "class").distinct()
+
+
 def group_similar(docs: DataFrame, *, size: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """Group documents that are linked by similar shingle sets, over any number of links.
 
@@ -177,10 +202,8 @@ def group_similar(docs: DataFrame, *, size: int = 5, percent: int = 80, lower: b
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size, lower))
     facts = stored(describe_sets(docs, counts, size, percent, lower), "shingle-facts")
-    known = ["n", "print1", "print2"]
-    classes = facts.where("n > 0").groupBy(*known).agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     # Copies that another document stands for.
-    copies = stored(facts.join(classes, known).where("doc_id != class").select("doc_id", "class").distinct(), "copies")
+    copies = stored(equal_sets(facts), "copies")
     single = facts.where("n > 0").join(copies, "doc_id", "left_anti")
     index = single.select("doc_id", "n", F.posexplode("prefix").alias("at", "token"))
     shared = index.groupBy("token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by(F.struct("n", "at"), "doc_id").alias("f")).where("first < last")
@@ -193,17 +216,16 @@ def group_similar(docs: DataFrame, *, size: int = 5, percent: int = 80, lower: b
 
     own = index.withColumn("d", F.struct("n", "at"))
     stars = stored(own.where("doc_id != first").where(room("f", "d")).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "first-pairs")
-    taking_part = index.select("doc_id").distinct()
-    sets = stored(whole_sets(docs.join(taking_part, "doc_id", "left_semi"), size, lower), "shingle-sets")
-    links = stored(_verified(stars, sets, facts, percent), "links")
+    links = stored(_verified(stars, docs, facts, size, percent, lower), "links")
 
     labels = stored(component_labels(links), "groups")
     tagged = index.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("token", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("group"))
-    main = tagged.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main")).where("low < high").select("token", "main")
+    sizes = tagged.groupBy("token", "group").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("token").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("size", "group")).alias("main")).where("groups > 1").select("token", "main")
     tagged = stored(tagged.join(main, "token"), "open-shingles")
     rest = tagged.where("group != main").alias("x").join(tagged.alias("y"), F.expr(f"x.token = y.token AND x.group != y.group AND (y.group = y.main OR x.doc_id < y.doc_id) AND {room('x', 'y')}"))
     rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.union(_verified(stored(rest, "further-pairs"), sets, facts, percent)).union(copies.select(F.col("class").alias("a"), F.col("doc_id").alias("b")))
+    links = links.union(_verified(stored(rest, "further-pairs"), docs, facts, size, percent, lower)).union(copies.select(F.col("class").alias("a"), F.col("doc_id").alias("b")))
     groups = component_labels(links)
     result = facts.select("doc_id", F.col("n").alias("n_shingles")).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
