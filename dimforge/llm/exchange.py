@@ -9,7 +9,7 @@ therefore one entry per block, and no task holds more than one bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -119,7 +119,8 @@ class Anchors:
 
     def __init__(self, runs: np.ndarray, ends: np.ndarray, length: int, part: int) -> None:
         """``runs``: hash of the ``part`` symbols from each position on; ``ends``: where each document ends."""
-        size = len(runs)
+        size = self.symbols = len(runs)
+        self.docs = len(ends)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         usable = np.maximum(0, ends - starts - length + 1)
         self.doc = np.repeat(np.arange(len(ends)), usable)
@@ -137,6 +138,19 @@ class Anchors:
         self.place, self.owner, self.keys = place[new], self.doc[new], runs[place[new]]
         self.of_window = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(place))))
 
+    @classmethod
+    def joined(cls, parts: Iterable[Anchors]) -> Anchors:
+        """The anchors of documents in a row, from those of successive parts, each of whole documents."""
+        whole, columns, symbols, docs, anchors = cls.__new__(cls), [], 0, 0, 0
+        for p in parts:
+            # Columns with an entry per window take 32 bits each, as a block is far shorter than 2**31.
+            long = [(a + shift).astype(np.int32) for a, shift in ((p.doc, docs), (p.window, symbols), (p.of_window, anchors))]
+            columns.append((*long, p.place + symbols, p.owner + docs, p.keys))
+            symbols, docs, anchors = symbols + p.symbols, docs + p.docs, anchors + len(p.keys)
+        whole.doc, whole.window, whole.of_window, whole.place, whole.owner, whole.keys = (np.concatenate(c) for c in zip(*columns, strict=True))
+        whole.symbols, whole.docs = symbols, docs
+        return whole
+
     def ask(self, buckets: int) -> Messages:
         distinct = np.unique(self.keys)
         return {bucket: [distinct[places]] for bucket, places in split_by(distinct, buckets)}

@@ -9,6 +9,8 @@ neighbours, and the smallest doc_id among them is their source.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,7 +105,7 @@ def suffix_array(symbols: list[int]) -> list[int]:
 
 def _rows(*columns: np.ndarray) -> np.ndarray:
     """Rows of bytes as single values that sort and compare as a whole."""
-    table = np.ascontiguousarray(np.column_stack(columns).astype(np.uint8))
+    table = np.column_stack([c.astype(np.uint8) for c in columns])
     return table.view(f"V{table.shape[1]}").ravel()
 
 
@@ -138,7 +140,7 @@ def earliest(around: np.ndarray, low: np.ndarray, high: np.ndarray, docs: np.nda
         cuts = np.flatnonzero(np.diff(core[mixed], prepend=-1))
         while len(mixed):
             # Whole cores at a time, to keep the sorted text short.
-            to = cuts[cuts >= 50_000][:1]
+            to = cuts[cuts >= 20_000][:1]
             now, mixed = (mixed[: to[0]], mixed[to[0] :]) if len(to) else (mixed, mixed[:0])
             cuts = cuts[cuts >= len(now)] - len(now)
             text = np.full((len(now), 2 * side + 2), -1)
@@ -168,7 +170,18 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 50, part: int = 28)
     reach = length - part
 
     def parse(arrays: list) -> Anchors:
-        return Anchors(run_hashes(arrays[2].astype(np.uint64), part), arrays[1], length, part)
+        """The anchors of a block. Each byte takes many times its size on the way, so this goes by about 1 MB of documents."""
+        _, ends, data = arrays
+
+        def parts() -> Iterator[Anchors]:
+            first = start = 0
+            while first < len(ends):
+                last = max(first + 1, int(np.searchsorted(ends, start + 1_000_000, side="right")))
+                end = int(ends[last - 1])
+                yield Anchors(run_hashes(data[start:end].astype(np.uint64), part), ends[first:last] - start, length, part)
+                first, start = last, end
+
+        return Anchors.joined(parts())
 
     def ask_repeated(arrays: list) -> Messages:
         return parse(arrays).ask(buckets)
@@ -207,10 +220,14 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 50, part: int = 28)
         earlier = np.full((len(keys) + 1, reach + 1), np.iinfo(np.int64).max)
         for bucket, at in split_by(keys, buckets):
             earlier[at] = found[bucket][0].reshape(-1, reach + 1)
-        offset = anchors.window - anchors.place[anchors.of_window] + reach
-        starts = anchors.window[earlier[of_anchor[anchors.of_window], offset] < ids[anchors.doc]]
-        change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + length, minlength=len(data) + 1)
-        gone = np.cumsum(change)[:-1] > 0
+        shared = np.flatnonzero((of_anchor >= 0)[anchors.of_window])
+        window, anchor = anchors.window[shared], anchors.of_window[shared]
+        starts = window[earlier[of_anchor[anchor], window - anchors.place[anchor] + reach] < ids[anchors.doc[shared]]]
+        # No window starts twice, so the number of open ones changes by one at most.
+        change = np.zeros(len(data) + 1, np.int8)
+        change[starts] += 1
+        change[starts + length] -= 1
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows, start = [], 0
         for doc_id, end in zip(ids.tolist(), ends.tolist(), strict=True):
             own = gone[start:end]
