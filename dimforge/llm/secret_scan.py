@@ -3,8 +3,9 @@
 Each text is a first layer. A worklist takes layers one by one: it searches
 them for secrets, unwraps what they hold in URL or Unicode escapes, base64 and
 compressed data, and adds each unwrapped text as a further layer, until no new
-layer appears. Every layer knows for each of its characters which characters of
-the document it came from, so all findings are spans of the document itself.
+layer appears. UTF-16 read byte by byte leaves a NUL beside each letter; without
+these it is a layer too. Every layer can say which characters of the document a
+part of it came from, so all findings are spans of the document itself.
 Compressed data is unpacked and searched piece by piece to its end, so its size
 does not matter.
 """
@@ -19,6 +20,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ KINDS = {
 }
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
 #: Texts without any of these hold neither a secret nor an encoded layer.
-HINT = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|(?:[A-Za-z0-9+/_-](?:\r?\n)?){22}"
+HINT = r"(?:[ -~]\x00){8}|(?:\x00[ -~]){8}|(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|(?:[A-Za-z0-9+/_-](?:\r?\n)?){22}"
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 #: Base64 may be wrapped into lines.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-](?:(?:\r?\n)?[A-Za-z0-9+/_-]){21,}+={0,2}")
@@ -42,6 +44,8 @@ LINE = re.compile(r"[^\r\n=]+")
 #: How gzip, zlib and bzip2 data start.
 PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
 WORTH = re.compile(HINT)
+#: Letters in UTF-16 of either byte order.
+WIDE = re.compile(r"(?:[ -~]\0){8}|(?:\0[ -~]){8}")
 #: Bytes unpacked at a time, and the longest unfinished end that is kept for the next piece.
 PIECE, LONGEST_END = 1 << 20, 1 << 22
 IN_CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=.%\\\r\n"
@@ -51,11 +55,15 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, and for each of its characters the document span it came from."""
+    """A text, and the steps that lead from a span of it to the document span it came from."""
 
     text: str
-    starts: np.ndarray
-    ends: np.ndarray
+    outward: tuple[Callable[[int, int], tuple[int, int]], ...] = ()
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        for step in reversed(self.outward):
+            start, end = step(start, end)
+        return start, end
 
 
 def direct_secrets(text: str) -> list[Span]:
@@ -68,32 +76,49 @@ def direct_secrets(text: str) -> list[Span]:
     ]
 
 
-def _unescape(code: str) -> str | None:
-    try:
-        if code[0] == "%":
-            return bytes.fromhex(code.replace("%", "")).decode()
-        if code[1] == "x":
-            return bytes.fromhex(code.replace("\\x", "")).decode()
-        return bytes.fromhex(code.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
+def _unescape(code: str) -> str:
+    """Text of a run of escapes; bytes that are no characters don't hide the ones around them."""
+    if code[0] == "%":
+        return bytes.fromhex(code.replace("%", "")).decode(errors="replace")
+    if code[1] == "x":
+        return bytes.fromhex(code.replace("\\x", "")).decode(errors="replace")
+    return bytes.fromhex(code.replace("\\u", "")).decode("utf-16-be", "replace")
+
+
+def _joined(text: str, parts: Iterator[tuple[int, int, str]], outward: tuple) -> Layer | None:
+    """``text`` with each part (start, end, what stands for it) replaced; None without parts.
+
+    Any character of a replacement came from the whole part.
+    """
+    pieces, inner, outer, size, at = [], [0], [0], 0, 0
+    for start, end, plain in parts:
+        pieces += [text[at:start], plain]
+        inner += [size + start - at, size + start - at + len(plain)]
+        outer += [start, end]
+        size, at = inner[-1], end
+    if not pieces:
         return None
+    inner, outer = np.array(inner), np.array(outer)
+
+    def step(start: int, end: int) -> tuple[int, int]:
+        # Even places begin unchanged text, odd ones a replacement.
+        first, last = np.searchsorted(inner, [start, end - 1], side="right") - 1
+        start = outer[first] + (0 if first % 2 else start - inner[first])
+        return int(start), int(outer[last + 1] if last % 2 else outer[last] + end - inner[last])
+
+    return Layer("".join(pieces) + text[at:], (*outward, step))
 
 
 def _without_escapes(layer: Layer) -> Layer | None:
-    """The whole layer with its URL and Unicode escapes replaced; None if there are none to replace."""
-    pieces, starts, ends, at = [], [], [], 0
-    for match in ESCAPES.finditer(layer.text):
-        plain = _unescape(match[0])
-        if plain is None:
-            continue
-        a, b = match.span()
-        pieces += [layer.text[at:a], plain]
-        starts += [layer.starts[at:a], np.full(len(plain), layer.starts[a])]
-        ends += [layer.ends[at:a], np.full(len(plain), layer.ends[b - 1])]
-        at = b
-    if not pieces:
+    """The whole layer with its URL and Unicode escapes replaced; None if there are none."""
+    return _joined(layer.text, ((*m.span(), _unescape(m[0])) for m in ESCAPES.finditer(layer.text)), layer.outward)
+
+
+def _without_nuls(layer: Layer) -> Layer | None:
+    """The whole layer without NULs, if it holds letters in UTF-16; else None."""
+    if not WIDE.search(layer.text):
         return None
-    return Layer("".join(pieces) + layer.text[at:], np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
+    return _joined(layer.text, ((*m.span(), "") for m in re.finditer("\0+", layer.text)), layer.outward)
 
 
 def _decoded(code: str) -> bytes:
@@ -217,15 +242,19 @@ def _encoded_parts(layer: Layer) -> Iterator[tuple[Layer, list[Span]]]:
         a, b = match.span()
         lines = [(a + line.start(), a + line.end()) for line in LINE.finditer(match[0])]
         code = "".join(layer.text[start:end] for start, end in lines)
-        line = np.repeat(np.arange(len(lines)), [end - start for start, end in lines])
-        first = layer.starts[[start for start, _ in lines]]
-        last = layer.ends[[end - 1 for _, end in lines[:-1]] + [b - 1]]
+        line_ends = np.cumsum([end - start for start, end in lines])
+        lines[-1] = lines[-1][0], b
+
+        def in_lines(first: int, last: int, lines: list = lines, line_ends: np.ndarray = line_ends) -> tuple[int, int]:
+            first, last = np.searchsorted(line_ends, [first, last], side="right")
+            return lines[first][0], lines[last][1]
+
         readings = [_decoded(code[shift:]) for shift in range(4)]
         secrets, packed = [], []
         for shift, data in enumerate(readings):
             for start, end, whole, kinds in _packed_parts(data):
                 start, end = shift + start * 4 // 3, shift + (end * 8 - 1) // 6
-                secrets += [(kind, int(first[line[start]]), int(last[line[end]])) for kind in kinds]
+                secrets += [(kind, *layer.origin(*in_lines(start, end))) for kind in kinds]
                 packed += [(start, end)] * whole
         for shift, data in enumerate(readings):
             text = data.decode("latin-1")
@@ -233,11 +262,11 @@ def _encoded_parts(layer: Layer) -> Iterator[tuple[Layer, list[Span]]]:
                 start, end = max(0, (start - shift) * 3 // 4), max(0, (end - shift) * 3 // 4 + 1)
                 text = text[:start] + "\0" * len(text[start:end]) + text[end:]
             if WORTH.search(text):
-                place = np.arange(len(text))
-                yield Layer(text, first[line[shift + place * 4 // 3]], last[line[shift + (place * 8 + 7) // 6]]), secrets
+                step = lambda start, end, shift=shift, in_lines=in_lines: in_lines(shift + start * 4 // 3, shift + (end * 8 - 1) // 6)
+                yield Layer(text, (*layer.outward, step)), secrets
                 secrets = []
         if secrets:
-            yield Layer("", first[:0], last[:0]), secrets
+            yield Layer(""), secrets
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -248,21 +277,21 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """
     key = lambda span: (span[1], ORDER[span[0]], span[2])
     direct = sorted(direct_secrets(text), key=key)
-    if not (ESCAPES.search(text) or BASE64.search(text)):
+    if not (ESCAPES.search(text) or BASE64.search(text) or WIDE.search(text)):
         return direct, direct
     found: set[Span] = set()
-    work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
+    work = [Layer(text)]
     seen = {(text, 0)}
     while work:
         layer = work.pop()
-        plain = _without_escapes(layer)
-        for inner, packed in [(plain, [])] * bool(plain) + list(_encoded_parts(layer)):
+        plain = [(inner, []) for inner in (_without_escapes(layer), _without_nuls(layer)) if inner]
+        for inner, packed in chain(plain, _encoded_parts(layer)):
             found.update(packed)
-            if not inner.text or (mark := (inner.text, int(inner.starts[0]))) in seen:
+            if not inner.text or (mark := (inner.text, inner.origin(0, 1)[0])) in seen:
                 continue
             seen.add(mark)
             work.append(inner)
-            found |= {(kind, int(inner.starts[a]), int(inner.ends[b - 1])) for kind, a, b in direct_secrets(inner.text)}
+            found |= {(kind, *inner.origin(a, b)) for kind, a, b in direct_secrets(inner.text)}
     more = {s for s in found if not any(d[0] == s[0] and d[1] <= s[1] and s[2] <= d[2] for d in direct)}
     return direct, sorted([*direct, *more], key=key)
 
@@ -282,7 +311,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Positions are code points, the end exclusive. A null text has no secrets
     and stays null in ``redacted``. Each row is handled by itself, so repeated
-    rows, empty texts and very long ones need no special care. Existing columns
+    rows and empty texts need no special care. A text takes a few times its size in
+    memory, and each line of codes or escapes in it some bytes more. Existing columns
     of these names are replaced.
     """
     docs = docs.drop("direct", "spans", "redacted")

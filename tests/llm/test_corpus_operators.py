@@ -169,6 +169,30 @@ def test_secrets_in_wrapped_and_prefixed_base64():
             assert "[secret]" in redact(before + code, find_secrets(before + code)[1])
 
 
+def test_secrets_beside_undecodable_escapes_and_in_wide_letters():
+    import base64
+    import gzip
+
+    # A made-up credential in escapes with a damaged character before it, and in UTF-16.
+    plain = "password = abcdef123456XYZ"
+    hex_codes = [f"{ord(c):02x}" for c in plain]
+    hidden = ["%E9" + "".join(f"%{h}" for h in hex_codes), "\\ud83d" + "".join(f"\\u00{h}" for h in hex_codes), "\\xff" + "".join(f"\\x{h}" for h in hex_codes)]
+    for encoding in ("utf-16", "utf-16-le", "utf-16-be"):
+        data = f"naïve words, {plain} and more".encode(encoding)
+        hidden += [base64.b64encode(data).decode(), base64.b64encode(gzip.compress(data)).decode(), "".join(f"%{b:02X}" for b in data)]
+    for code in hidden:
+        text = f"start {code} end"
+        assert find_secrets(text)[1] == [("assign", 6, len(text) - 4)], code
+
+
+def test_places_of_secrets_behind_several_escapes():
+    # A made-up credential between escapes that end and begin elsewhere.
+    text = "a%20b%20 token%3Dabcdef%31%32%33456 c%20d"
+    assert [text[a:b] for _, a, b in find_secrets(text)[1]] == ["token%3Dabcdef%31%32%33456"]
+    wide = "see " + "\0".join("token=abcdef123456") + "\0 end"
+    assert [wide[a:b].replace("\0", "") for _, a, b in find_secrets(wide)[1]] == ["token=abcdef123456"]
+
+
 def test_scan_keeps_rows_and_columns(docs, texts):
     rows = {r.doc_id: r for r in scan_secrets(docs).collect()}
     assert {d: r.redacted for d, r in rows.items()} == dict(texts)
