@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm.mixing import mix_to_targets
+from dimforge.llm.mixing import fit_rates, mix_to_targets
 from dimforge.llm.neighbours import nearest
 from dimforge.llm.ngram_join import group_similar
 from dimforge.llm.packing import best_fit, pack_documents
@@ -322,6 +322,24 @@ def test_labels_without_documents_do_not_count(spark):
     assert min(p for i, p in poor.items() if i % 10 == 0) > 0.5
 
 
+@pytest.mark.parametrize(("targets", "gap"), [([0.97, 0.03, 0.0], 0.02), ([0.4, 0.35, 0.25], 0.002), ([0.5, 0.1, 0.4], 0.002)])
+def test_rates_equal_a_plain_solver(spark, targets, gap):
+    """The first targets are out of reach, as no document is certain not to be of the last domain."""
+    rng = np.random.default_rng(3)
+    n, p = rng.integers(0, 500, 300), rng.dirichlet([0.05, 0.05, 0.05], 300)
+    parts = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p, strict=True)], "n_tokens long, posteriors array<double>")
+    rate, reached = fit_rates(parts, targets, p[0].tolist())
+    found = np.array([r.rate for r in parts.select("posteriors", rate.alias("rate")).collect()])
+    # The plain solver takes many short steps along the gradient itself.
+    weights, wanted = np.ones(300), np.array(targets) * (n @ p[:, 0]) / targets[0] / n.sum()
+    for _ in range(20_000):
+        weights = np.maximum(0, weights - 0.5 * p @ (n @ (weights[:, None] * p) / n.sum() - wanted))
+    best = n @ (weights[:, None] * p)
+    mixed = n @ (found[:, None] * p)
+    assert np.allclose(mixed / mixed.sum(), reached)
+    assert np.abs(reached - best / best.sum()).max() < gap
+
+
 def test_low_rates_keep_their_share(spark):
     rng = random.Random(8)
     # Invented words; "zzspam" stands for the junk of a poor page. Poor pages hold as many words as good ones.
@@ -329,7 +347,7 @@ def test_low_rates_keep_their_share(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(2000)], "doc_id long, quality int, toxic int")
     copies = {r.doc_id: r.copies for r in mix_to_targets(docs, labels).collect()}
-    assert 0.015 < sum(c for i, c in copies.items() if i % 2) / sum(copies.values()) < 0.045
+    assert 0.02 < sum(c for i, c in copies.items() if i % 2) / sum(copies.values()) < 0.04
 
 
 def test_empty_tables(spark):
