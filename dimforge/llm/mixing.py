@@ -28,7 +28,7 @@ TRAITS = {
     r"\capitals": r"regexp_count(text, '\\p{Lu}') > 0.3 * length(text)",
     r"\symbols": "regexp_count(text, '[#*$%&<>]') > 0.05 * length(text)",
     r"\cells": "regexp_count(text, '[|]') > 0.03 * length(text)",
-    r"\repeats": r"text RLIKE '(?<!\\S)(\\S++)(?:\\s++\\1(?!\\S)){4}'",
+    r"\repeats": r"text RLIKE '\\s(\\S++)(?:\\s\\1){4}\\s'",
 }
 
 
@@ -85,7 +85,9 @@ def domain_posteriors(weights: dict[str, list[float]], shares: list[float]) -> C
     found = F.array_intersect(F.concat("features", "words"), known)
     table = F.create_map(*(x for name in names for x in (F.lit(name), F.array(*map(F.lit, weights[name])))))
     score = F.aggregate(found, F.array(*map(F.lit, shares)), lambda total, name: F.zip_with(total, table[name], lambda a, b: a + b))
-    return F.transform(score, lambda x: 1 / F.aggregate(score, F.lit(0.0), lambda a, y: a + F.exp(F.least(y - x, F.lit(700.0)))))
+    softmax = lambda scores: F.transform(scores, lambda x: 1 / F.aggregate(scores, F.lit(0.0), lambda a, y: a + F.exp(F.least(y - x, F.lit(700.0)))))
+    # Spark computes an expression anew for each mention within a function, but a function's argument once.
+    return F.transform(F.array(score), softmax)[0]
 
 
 def fit_rates(parts: DataFrame, targets: list[float], plain: list[float], *, steps: int = 40, tolerance: float = 1e-3) -> tuple[Column, list[float]]:
