@@ -1,5 +1,10 @@
 """Numbering of landed records."""
 
+from dimforge.operators.dimensions import product_lookup
+from dimforge.operators.facts import resolve_facts
+from dimforge.plans.staging import stage
+from dimforge.plans.storage import RunStore
+from dimforge.plans.warehouse import load_run, refresh
 from dimforge.sources.landing import build_raw_table
 from tests.records import make_records
 
@@ -20,3 +25,15 @@ def test_records_of_whole_files_stay_where_they_lie(spark):
     plan = raw._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_sales_find_their_product_without_its_texts(spark, scratch):
+    # Two products that differ only in which attribute the one value stands for.
+    rows = [{"product_color": "mint", "product_size": None}, {"product_color": None, "product_size": "mint"}, {}]
+    refresh(spark, make_records(spark, rows), scratch, fingerprint="x")
+    tables = load_run(RunStore(spark, scratch).published_run())
+    sold = tables["fact_sale"].join(tables["dim_product"], "product_id").orderBy("raw_id").select("product_color", "product_size").collect()
+    assert [tuple(r) for r in sold] == [("mint", None), (None, "mint"), ("red", "S")]
+    facts = resolve_facts(stage(tables["raw_mock_data"]), tables, product_lookup(tables["dim_product"], tables["dim_product_category"]))
+    joins = [line for line in facts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert joins and not any("description" in line for line in joins)
