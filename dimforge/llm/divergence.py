@@ -23,7 +23,8 @@ from dimforge.llm.batches import stored
 from dimforge.session import scratch_path
 
 #: Everything in ASCII but letters parts terms; all characters beyond ASCII belong to them.
-BETWEEN_TERMS = r"[\x00-@\[-`{-\x7F]+"
+#: Java looks single characters up in one table, but tries ranges one after the other.
+BETWEEN_TERMS = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalpha()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The largest vocabulary that CountVectorizer can be asked for.
 ALL_TERMS = 2**31 - 1

@@ -51,3 +51,10 @@ def test_tables_without_terms(spark):
     assert source_divergence(empty).collect() == []
     lone = spark.createDataFrame([(1, "word", "en", "a", None, 0), (2, None, "en", "b", None, 0)], SCHEMA)
     assert sorted(map(tuple, source_divergence(lone).collect())) == [("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
+
+
+def test_every_ascii_character_but_letters_parts_terms(spark):
+    words = [f"a{chr(c)}b" for c in range(128)] + ["a\x80b", "aéb", "a\u2028b"]
+    docs = [(i, " ".join(words), "en", source, None, 0) for i, source in enumerate(["web", "web", "books"])] + [(3, "a c", "en", "web", None, 0)]
+    found = source_divergence(spark.createDataFrame(docs, SCHEMA))
+    assert sorted(map(tuple, found.collect())) == sorted(plain_divergence(docs, 3, 200))
