@@ -1,9 +1,10 @@
 """Facts stored in a grid of files answer lookups by any of its columns from few of them."""
 
 import datetime as dt
+import pathlib
 import random
 
-from dimforge.plans.layout import FACT_PARTITION, read_shares, write_in_cells
+from dimforge.plans.layout import FACT_PARTITION, FACT_WRITE_OPTIONS, cluster_facts, read_shares, write_in_cells
 
 COLUMNS = ["sale_date", "customer_id", "product_id"]
 
@@ -43,3 +44,9 @@ def test_any_number_of_files_and_rows(spark, scratch):
         assert stored.count() == n
         assert {r.files for r in read_shares(stored, COLUMNS).collect()} == {min(n, files)}
     assert FACT_PARTITION not in stored.columns
+
+
+def test_small_fact_files_have_small_key_filters(spark, scratch):
+    facts = spark.range(8000).selectExpr("id AS sale_id", "DATE'2021-01-01' AS sale_date", "id * 7919 AS customer_id", "id * 104729 AS product_id")
+    cluster_facts(facts).write.options(**FACT_WRITE_OPTIONS).parquet(f"{scratch}/facts")
+    assert sum(f.stat().st_size for f in pathlib.Path(scratch, "facts").glob("*.parquet")) < 2_000_000
